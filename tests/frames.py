@@ -24,8 +24,10 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if hasattr(v, "item") and not hasattr(v, "__len__"):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
@@ -64,16 +66,16 @@ def _close(a, b, rel: float) -> bool:
 
 
 def spark_rows(sdf) -> tuple[list[str], list[tuple]]:
-    pdf = sdf.toPandas()
-    return list(pdf.columns), _rows(pdf)
+    return sdf.columns, [tuple(_norm(x) for x in r) for r in sdf.collect()]
 
 
 def assert_same(sdf, con: duckdb.DuckDBPyConnection, sql: str, rel: float = 1e-9) -> int:
     """Same column names and the same multiset of rows (floats within ``rel``)."""
     cols, got = spark_rows(sdf)
-    ref = con.execute(sql).fetchdf()
-    assert cols == list(ref.columns), f"columns differ: {cols} vs {list(ref.columns)}"
-    want = _rows(ref)
+    res = con.execute(sql)
+    names = [c[0] for c in res.description]
+    want = [tuple(_norm(x) for x in r) for r in res.fetchall()]
+    assert cols == names, f"columns differ: {cols} vs {names}"
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs duckdb {len(want)}"
     got.sort(key=_key)
     want.sort(key=_key)
