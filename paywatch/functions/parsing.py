@@ -16,7 +16,7 @@ DOUBLE_PATTERN = r"^\s*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0
 # An optional sign and digits, with surrounding blanks.
 INT_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 # Wire date-time: exactly yyyy-MM-dd HH:mm.
-MINUTE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
+MINUTE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
 
 
 def split_fields(text: Column) -> Column:
@@ -39,17 +39,21 @@ def parse_int(text: Column) -> Column:
     return F.when(text.rlike(INT_PATTERN), F.trim(text).try_cast("int"))
 
 
-def _minute_part(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, MINUTE_PATTERN, i).try_cast("int")
+def _digits_at(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).cast("int")
 
 
 def parse_minute_timestamp(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm`` read as UTC; any other shape or an impossible date gives NULL."""
+    """``yyyy-MM-dd HH:mm`` read as UTC; any other shape or an impossible date gives NULL.
+
+    One shape check, then fixed-position digits: independent of the session
+    time zone and far cheaper than a pattern-based parse.
+    """
     return F.when(
         text.rlike(MINUTE_PATTERN),
         F.try_make_timestamp(
-            _minute_part(text, 1), _minute_part(text, 2), _minute_part(text, 3),
-            _minute_part(text, 4), _minute_part(text, 5),
+            _digits_at(text, 1, 4), _digits_at(text, 6, 2), _digits_at(text, 9, 2),
+            _digits_at(text, 12, 2), _digits_at(text, 15, 2),
             F.lit(0).cast("decimal(16,6)"), F.lit("UTC")),
     )
 

@@ -38,9 +38,23 @@ def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_feed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+def spread_small_input(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores.
+
+    A dump written as one Parquet row group is read by a single task, leaving
+    the per-record decoding on one core. Only then is it round-robin spread;
+    a large input already has more splits than cores and is left untouched.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(2 * cores)
+    return df
+
+
+def read_feed(spark: SparkSession, source_dir: str, table: str, spread: bool = True) -> DataFrame:
     """A topic dump as a batch DataFrame with the fixed envelope schema."""
-    return spark.read.schema(ENVELOPE).parquet(table_path(source_dir, table))
+    df = spark.read.schema(ENVELOPE).parquet(table_path(source_dir, table))
+    return spread_small_input(df, spark) if spread else df
 
 
 def read_feed_stream(spark: SparkSession, path: str,
