@@ -92,10 +92,25 @@ def encode_decided(decided: DataFrame) -> DataFrame:
                           decided_value().alias("value"))
 
 
+def fail_on_rejects(pairs: DataFrame) -> DataFrame:
+    """Strict mode: the query fails on the first pair that cannot be decided."""
+    check = F.when(reject_reason().isNotNull(), F.raise_error(F.concat(
+        F.lit("undecidable card transaction "), F.coalesce(F.col("tx_id"), F.lit("?")),
+        F.lit(": "), reject_reason())))
+    return pairs.where(check.isNull())
+
+
 def decide_cards(card_tx: DataFrame, clients: DataFrame, rules: list[rl.Rule],
-                 seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """(routed ``topic, key, value`` rows, rejected pairs) for decoded inputs."""
-    candidates, rejects = split_candidates(pair_with_clients(card_tx, clients))
+                 seed: int = 42, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(routed ``topic, key, value`` rows, rejected pairs) for decoded inputs.
+
+    By default undecidable pairs are diverted to the rejects; with ``strict``
+    the query fails instead, as a job that must not skip records would.
+    """
+    pairs = pair_with_clients(card_tx, clients)
+    if strict:
+        pairs = fail_on_rejects(pairs)
+    candidates, rejects = split_candidates(pairs)
     return encode_decided(decide(candidates, rules, seed)), rejects
 
 

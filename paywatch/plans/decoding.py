@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paywatch.plans.common import decoded
-from paywatch.session import use_utc
+from paywatch.session import apply_job_settings
 from paywatch.sources.decode import malformed
 from paywatch.sources.feeds import read_feed
 from paywatch.sources.layouts import ACCOUNT, BLACKLIST, CARD, CARD_TX, CLIENT, TRANSFER, Layout
@@ -44,7 +44,7 @@ def decode_cards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
-    use_utc(spark)
+    apply_job_settings(spark)
     return malformed(read_feed(spark, source_dir, layout.table), layout)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paywatch.session import new_work_dir, use_utc
+from paywatch.session import new_work_dir, apply_job_settings
 from paywatch.sources.decode import decode
 from paywatch.sources.feeds import read_feed
 from paywatch.sources.layouts import LAYOUTS
@@ -20,7 +20,7 @@ from paywatch.sources.layouts import LAYOUTS
 
 def ingest(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Write ``out_dir/typed/<feed>`` and ``out_dir/rejects/<feed>``; return counts per feed."""
-    use_utc(spark)
+    apply_job_settings(spark)
     counts = []
     for table, layout in LAYOUTS.items():
         rows = decode(read_feed(spark, source_dir, table), layout, keep_raw=True,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywatch.plans.cards import accepted_rules
-from paywatch.session import new_work_dir, use_utc
+from paywatch.session import new_work_dir, apply_job_settings
 from paywatch.sources.feeds import read_feed_stream
 from paywatch.sources.sinks import ROUTED, read_batches, stream_path
 from paywatch.streaming import cards as sc
@@ -34,14 +34,14 @@ def _materialize(spark: SparkSession, source_dir: str, work: str) -> str:
 
 def blacklist_materialize_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The durable blacklist changelog after streaming the whole feed into it."""
-    use_utc(spark)
+    apply_job_settings(spark)
     work = new_work_dir(spark, "blacklist-stream")
     return ss.read_blacklist_table(spark, _materialize(spark, source_dir, work))
 
 
 def transfer_screening_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Continuous screening: blacklist backlog first, then transfers batch by batch."""
-    use_utc(spark)
+    apply_job_settings(spark)
     work = new_work_dir(spark, "transfer-stream")
     table = _materialize(spark, source_dir, work)
     out = f"{work}/routed"
@@ -53,7 +53,7 @@ def transfer_screening_stream(spark: SparkSession, source_dir: str) -> DataFrame
 
 def card_decisioning_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Continuous decisioning: card transactions and clients joined as two streams."""
-    use_utc(spark)
+    apply_job_settings(spark)
     work = new_work_dir(spark, "card-stream")
     rules, _ = accepted_rules(spark, source_dir)
     out = f"{work}/routed"
@@ -66,7 +66,7 @@ def card_decisioning_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def card_burst_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cards used three or more times in one ten-minute window, as streamed alerts."""
-    use_utc(spark)
+    apply_job_settings(spark)
     work = new_work_dir(spark, "card-bursts")
     alerts = f"{work}/alerts"
     mon.card_bursts_stream(_stream(spark, source_dir, "card_tx_feed"), alerts,
@@ -76,7 +76,7 @@ def card_burst_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def screened_transfers_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Screened transfers per hour of delivery and route, as a streamed monitor."""
-    use_utc(spark)
+    apply_job_settings(spark)
     work = new_work_dir(spark, "screened-hourly")
     table = _materialize(spark, source_dir, work)
     out = f"{work}/hourly"

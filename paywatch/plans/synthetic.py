@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from paywatch.operators import synthetic as syn
-from paywatch.session import use_utc
+from paywatch.session import apply_job_settings
 from paywatch.sources.feeds import read_feed, read_name_lists
 
 SEED = 42
@@ -32,28 +32,28 @@ def _rows(spark: SparkSession, source_dir: str, table: str) -> int:
 
 
 def generate_clients(spark: SparkSession, source_dir: str) -> DataFrame:
-    use_utc(spark)
+    apply_job_settings(spark)
     return syn.generate_clients(spark, read_name_lists(spark, source_dir),
                                 population_like(spark, source_dir))
 
 
 def generate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    use_utc(spark)
+    apply_job_settings(spark)
     return syn.generate_accounts(spark, population_like(spark, source_dir))
 
 
 def generate_cards(spark: SparkSession, source_dir: str) -> DataFrame:
-    use_utc(spark)
+    apply_job_settings(spark)
     return syn.generate_cards(spark, population_like(spark, source_dir))
 
 
 def generate_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
-    use_utc(spark)
+    apply_job_settings(spark)
     return syn.generate_transfers(spark, population_like(spark, source_dir),
                                   _rows(spark, source_dir, "transfer_feed"), PERIOD)
 
 
 def generate_card_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    use_utc(spark)
+    apply_job_settings(spark)
     return syn.generate_card_transactions(spark, population_like(spark, source_dir),
                                           _rows(spark, source_dir, "card_tx_feed"), PERIOD)

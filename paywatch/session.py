@@ -9,14 +9,23 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall-clock semantics for the wire format,
-# adaptive execution so joins switch to broadcast only when a side is measured
-# small at run time, and skew splitting for the hot payee and hot client keys.
-SESSION_DEFAULTS = {
+# Runtime settings every job applies to the session it is given: UTC wall-clock
+# semantics for the wire format; adaptive execution, so a join switches to
+# broadcast only when a side is measured small at run time; and skew splitting
+# of hot keys (the large payee account, the busiest client), forced even where
+# the split costs an extra shuffle for a later aggregation on the same key,
+# because that aggregation pre-aggregates the hot key map-side anyway.
+JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# Settings for sessions this package creates itself.
+SESSION_DEFAULTS = {
+    **JOB_SETTINGS,
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
@@ -36,13 +45,15 @@ def build_session(master: str | None = None, app_name: str = "paywatch",
     for k, v in conf.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
-    use_utc(spark)
+    apply_job_settings(spark)
     return spark
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session zone: wire timestamps carry no zone and are read as UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+def apply_job_settings(spark: SparkSession) -> None:
+    """Apply the job settings: the UTC zone (wire timestamps carry no zone and are
+    read as UTC) and adaptive skew handling."""
+    for k, v in JOB_SETTINGS.items():
+        spark.conf.set(k, v)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

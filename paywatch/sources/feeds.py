@@ -8,6 +8,7 @@ nothing is inferred and a batch replay and a stream see the same columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ENVELOPE = T.StructType([
@@ -82,3 +83,10 @@ def read_decision_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_name_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(NAME_LISTS).parquet(table_path(source_dir, "name_lists"))
+
+
+def read_word_list(spark: SparkSession, path: str, gender: str, list_name: str) -> DataFrame:
+    """A UTF-8 text file with one entry per line, in the shape of the name-list table."""
+    return spark.read.text(path).select(F.col("value").alias("entry"),
+                                        F.lit(gender).alias("gender"),
+                                        F.lit(list_name).alias("list_name"))

@@ -52,6 +52,18 @@ def write_kafka(df: DataFrame, bootstrap_servers: str) -> None:
      .option("kafka.bootstrap.servers", bootstrap_servers).save())
 
 
+def publish(df: DataFrame, bootstrap_servers: str) -> None:
+    """Publish keyed (or, with a NULL key, unkeyed) messages ``topic, key, value``."""
+    write_kafka(df, bootstrap_servers)
+
+
+def kafka_sink(bootstrap_servers: str):
+    """A ``foreachBatch`` sink that writes each routed batch to the topics it names."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_kafka(df, bootstrap_servers)
+    return write
+
+
 def write_console(df: DataFrame) -> None:
     """Print routed records untruncated on the driver, one partition at a time.
 

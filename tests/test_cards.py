@@ -135,3 +135,17 @@ def test_user_model_scores_every_candidate(spark, sf_small):
     row = scored.where("gender = 'M' AND age = 40").first()
     if row is not None:
         assert row.score == pytest.approx((35 + 60 + 40 + 5) / 2)
+
+
+def test_strict_mode_fails_instead_of_diverting(spark, sf_small):
+    from paywatch.operators.cards import decide_cards
+    from paywatch.plans.common import decoded
+    from paywatch.sources.layouts import CARD_TX, CLIENT
+    tx = decoded(spark, sf_small, CARD_TX, keep_raw=True)
+    clients = decoded(spark, sf_small, CLIENT)
+    routed, _ = decide_cards(tx, clients, [], strict=True)
+    with pytest.raises(Exception, match="undecidable card transaction"):
+        routed.write.format("noop").mode("overwrite").save()
+    clean = clients.where("NOT malformed")
+    ok, _ = decide_cards(tx.where("NOT malformed"), clean, [], strict=True)
+    assert ok.count() == decide_cards(tx.where("NOT malformed"), clean, [])[0].count()

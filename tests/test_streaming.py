@@ -200,3 +200,14 @@ def test_hourly_monitor_matches_batch_screening(spark, sf_tiny):
     got = st.screened_transfers_hourly(spark, sf_tiny)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert sum(r.rows for r in got.collect()) == screening.transfer_screening(spark, sf_tiny).count()
+
+
+def test_stream_deduplication_keeps_one_row_per_id(spark, root):
+    from paywatch.streaming.dedupe import deduplicate_stream
+    tr = Feed(spark, root, "tr")
+    tr.send(tx("t1", "SKA"), tx("t2", "SKB"), tx("t1", "SKA"))
+    deduplicate_stream(tr.stream(), f"{root}/dedup", f"{root}/ck").awaitTermination()
+    tr.send(tx("t2", "SKB"), tx("t3", "SKC"))
+    deduplicate_stream(tr.stream(), f"{root}/dedup", f"{root}/ck").awaitTermination()
+    ids = sorted(r.tx_id for r in spark.read.parquet(f"{root}/dedup").collect())
+    assert ids == ["t1", "t2", "t3"]
