@@ -5,7 +5,8 @@ Pairing is an inner equi-join on the exact client id text. Every client record
 counts, so a client sent twice doubles its transactions; callers who want one
 record per client reduce the clients first (``latest_per_key``). The client
 side grows with the client base and is joined by sort-merge unless adaptive
-execution measures it small; the hot client is handled by skew splitting.
+execution measures it small; the hot client's records are broadcast to its
+transactions instead (``skew.lookup_join``).
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 from paywatch.functions import formatting as fmt
 from paywatch.operators import rules as rl
 from paywatch.operators.scoring import demo_score_column
+from paywatch.operators.skew import lookup_join
 from paywatch.sources.layouts import CARD_TX, CARD_TX_INVALID_TOPIC, CARD_TX_VALID_TOPIC, CLIENT
 
 TX_FIELDS = CARD_TX.names
@@ -42,7 +44,7 @@ def pair_with_clients(card_tx: DataFrame, clients: DataFrame) -> DataFrame:
     """
     c = clients.select(F.col("client_id").alias("__cid"), *CLIENT_ATTRIBUTES,
                        F.col("offset").alias("client_offset"))
-    return card_tx.join(c, card_tx["client_id"] == c["__cid"], "inner").drop("__cid")
+    return lookup_join(card_tx, c, "client_id", "__cid", "inner").drop("__cid")
 
 
 def reject_reason() -> Column:

@@ -8,10 +8,11 @@ Transfers whose party is not listed at all produce no routed row; they are
 available separately so nothing disappears silently.
 
 Join strategy: the current-flag table has one row per IBAN and grows with the
-number of accounts, so it is never broadcast by fiat. Adaptive execution
+number of accounts, so it is never broadcast whole by fiat. Adaptive execution
 broadcasts it when its measured size is under the broadcast threshold and
-otherwise runs a sort-merge join, splitting the partition of a hot payee IBAN
-(skew join) while replicating its single flag row.
+otherwise runs a sort-merge join. Hot payee IBANs are found first and their
+few flag rows broadcast, so their transfers never crowd one task
+(``skew.lookup_join``).
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql.window import Window
 
 from paywatch.functions import formatting as fmt
 from paywatch.operators.latest import latest_per_key
+from paywatch.operators.skew import lookup_join
 from paywatch.sources.layouts import TRANSFER_INVALID_TOPIC, TRANSFER_VALID_TOPIC
 
 TRANSFER_FIELDS = [
@@ -48,11 +50,14 @@ def current_flags(updates: DataFrame, with_counts: bool = True) -> DataFrame:
     return picked.select(*cols)
 
 
-def attach_flag(transfers: DataFrame, flags: DataFrame, party: str = "creditor_iban") -> DataFrame:
-    """Inner join of transfers to the current flag of ``party``; adds ``blacklisted``."""
+def attach_flag(transfers: DataFrame, flags: DataFrame, party: str = "creditor_iban",
+                how: str = "inner") -> DataFrame:
+    """Join of transfers to the current flag of ``party``; adds ``blacklisted``.
+
+    Hot parties (the large payee) join a broadcast of their flags; see ``skew``.
+    """
     lookup = flags.select(F.col("iban").alias("__iban"), "blacklisted")
-    return (transfers.join(lookup, transfers[party] == lookup["__iban"], "inner")
-            .drop("__iban"))
+    return lookup_join(transfers, lookup, party, "__iban", how, unique_lookup=True).drop("__iban")
 
 
 def route_column(flag: Column, valid: str = TRANSFER_VALID_TOPIC,
@@ -93,7 +98,7 @@ def unmatched_transfers(transfers: DataFrame, updates: DataFrame,
                         party: str = "creditor_iban") -> DataFrame:
     """Transfers whose ``party`` is NULL or never listed with any flag."""
     listed = updates.select(F.col("iban").alias("__iban")).distinct()
-    return transfers.join(listed, transfers[party] == listed["__iban"], "left_anti")
+    return lookup_join(transfers, listed, party, "__iban", "left_anti", unique_lookup=True)
 
 
 def flag_intervals(updates: DataFrame) -> DataFrame:
@@ -124,13 +129,14 @@ def screen_transfers_as_of(transfers: DataFrame, updates: DataFrame,
 
     An equi-join on the IBAN plus a range condition on the interval table: each
     transfer meets the few intervals of its IBAN and keeps the one covering its
-    broker time. No window runs over transfers, so a hot payee is only a skewed
-    equi-join, which adaptive execution splits.
+    broker time. No window runs over transfers, and a hot payee's transfers
+    meet a broadcast of its intervals rather than one crowded task.
     """
     intervals = flag_intervals(updates).withColumnRenamed("iban", "__iban")
-    cond = ((transfers[party] == intervals["__iban"])
-            & (transfers["broker_time"] >= intervals["valid_from"])
-            & (intervals["valid_to"].isNull()
-               | (transfers["broker_time"] < intervals["valid_to"])))
-    flagged = transfers.join(intervals, cond, "inner")
+
+    def covers(t: DataFrame, i: DataFrame):
+        return ((t["broker_time"] >= i["valid_from"])
+                & (i["valid_to"].isNull() | (t["broker_time"] < i["valid_to"])))
+
+    flagged = lookup_join(transfers, intervals, party, "__iban", "inner", extra=covers)
     return encode_screened(flagged, valid, invalid)

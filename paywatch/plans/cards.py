@@ -9,6 +9,7 @@ from paywatch.operators import cards as cd
 from paywatch.operators import rules as rl
 from paywatch.operators.latest import latest_per_key
 from paywatch.operators.scoring import demo_score_column, midpoint_model, score_with
+from paywatch.operators.skew import lookup_join
 from paywatch.plans.common import decoded
 from paywatch.sources.feeds import read_decision_rules
 from paywatch.sources.layouts import CARD_TX, CLIENT
@@ -48,7 +49,7 @@ def card_unmatched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Card transactions that never meet a client record and are never decided."""
     tx = _card_tx(spark, source_dir)
     ids = _clients(spark, source_dir).select(F.col("client_id").alias("__cid")).distinct()
-    return (tx.join(ids, tx["client_id"] == ids["__cid"], "left_anti")
+    return (lookup_join(tx, ids, "client_id", "__cid", "left_anti", unique_lookup=True)
             .select("tx_id", "client_id", "card_number", "partition", "offset", "broker_time"))
 
 

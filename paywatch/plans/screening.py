@@ -10,9 +10,10 @@ from pyspark.sql.window import Window
 
 from paywatch.operators import screening as scr
 from paywatch.operators.latest import first_per_key
+from paywatch.operators.skew import lookup_join
 from paywatch.operators.upsert import merge_latest_into
 from paywatch.plans.common import decoded
-from paywatch.session import new_work_dir
+from paywatch.session import checkpoint_root, new_work_dir
 from paywatch.sources.layouts import (BLACKLIST, TRANSFER, TRANSFER_INVALID_TOPIC,
                                       TRANSFER_VALID_TOPIC)
 
@@ -65,7 +66,7 @@ def _routed(transfers: DataFrame, updates: DataFrame) -> DataFrame:
     """Every transfer row with its outcome: valid topic, invalid topic or unmatched."""
     flags = (scr.current_flags(updates, with_counts=False)
              .select(F.col("iban").alias("__iban"), "blacklisted", F.lit(True).alias("__listed")))
-    joined = transfers.join(flags, transfers["creditor_iban"] == flags["__iban"], "left")
+    joined = lookup_join(transfers, flags, "creditor_iban", "__iban", "left", unique_lookup=True)
     route = (F.when(F.col("__listed").isNull(), F.lit(UNMATCHED_ROUTE))
              .otherwise(scr.route_column(F.col("blacklisted"))))
     return joined.withColumn("route", route)
@@ -103,8 +104,8 @@ def debtor_blacklisted_transfers(spark: SparkSession, source_dir: str) -> DataFr
     clean = flags.where(F.col("blacklisted") == "N").select(F.col("iban").alias("__c"))
     listed = flags.where(F.col("blacklisted") == "Y").select(F.col("iban").alias("__d"))
     t = transfers.select("tx_id", "creditor_iban", "debtor_iban", "amount", "transaction_date")
-    return (t.join(clean, t["creditor_iban"] == clean["__c"], "left_semi")
-            .join(listed, t["debtor_iban"] == listed["__d"], "left_semi"))
+    passed = lookup_join(t, clean, "creditor_iban", "__c", "left_semi", unique_lookup=True)
+    return lookup_join(passed, listed, "debtor_iban", "__d", "left_semi", unique_lookup=True)
 
 
 def top_invalid_creditors(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
@@ -166,34 +167,43 @@ def blacklist_exposure_hops(spark: SparkSession, source_dir: str, k: int = 2) ->
     """Accounts within ``k`` undirected transfer links of a currently blacklisted account.
 
     Breadth-first search as repeated equi-joins of the frontier with the
-    distinct link table; each round's frontier excludes everything reached
-    before. ``seeds_adjacent`` counts distinct seeds linked directly.
+    distinct link table. The link table and each round's result are
+    checkpointed to the shared checkpoint folder, so every round starts from
+    stored data rather than re-deriving the whole lineage; the hot payee's many
+    links join the frontier through the hot-key path. ``seeds_adjacent``
+    counts the distinct seeds linked directly.
     """
+    checkpoint_root(spark)
     transfers, updates = _inputs(spark, source_dir)
     flags = scr.current_flags(updates, with_counts=False)
-    seeds = flags.where(F.col("blacklisted") == "Y").select(F.col("iban").alias("node"))
+    seeds = (flags.where(F.col("blacklisted") == "Y").select(F.col("iban").alias("node"))
+             .checkpoint())
     pairs = (transfers.where(F.col("creditor_iban").isNotNull() & F.col("debtor_iban").isNotNull())
              .select("creditor_iban", "debtor_iban"))
     links = (pairs.select(F.col("creditor_iban").alias("src"), F.col("debtor_iban").alias("dst"))
              .unionByName(pairs.select(F.col("debtor_iban").alias("src"),
                                        F.col("creditor_iban").alias("dst")))
-             .distinct())
-    reached = seeds.select("node", F.lit(0).alias("hops"))
+             .distinct().checkpoint())
+    reached = seeds
     frontier = seeds
-    out = None
+    levels = []
     for hop in range(1, k + 1):
-        step = links.join(frontier.select(F.col("node").alias("src")), "src")
+        step = lookup_join(links, frontier.select(F.col("node").alias("__src")), "src", "__src",
+                           unique_lookup=True)
         if hop == 1:
             nxt = step.groupBy(F.col("dst").alias("node")).agg(
                 F.count(F.lit(1)).alias("seeds_adjacent"))
         else:
             nxt = (step.select(F.col("dst").alias("node")).distinct()
                    .withColumn("seeds_adjacent", F.lit(0).cast("bigint")))
-        nxt = nxt.join(reached, "node", "left_anti")
-        level = nxt.select(F.col("node").alias("iban"), F.lit(hop).alias("hops"), "seeds_adjacent")
-        out = level if out is None else out.unionByName(level)
+        nxt = nxt.join(reached, "node", "left_anti").checkpoint()
+        levels.append(nxt.select(F.col("node").alias("iban"), F.lit(hop).alias("hops"),
+                                 "seeds_adjacent"))
         frontier = nxt.select("node")
-        reached = reached.unionByName(frontier.select("node", F.lit(hop).alias("hops")))
+        reached = reached.unionByName(frontier)
+    out = levels[0]
+    for level in levels[1:]:
+        out = out.unionByName(level)
     return out
 
 
