@@ -67,3 +67,33 @@ def test_small_inputs_skip_detection(skewed):
     facts, lookup = skewed
     plan = lookup_join(facts, lookup, "k", "lk")._jdf.queryExecution().analyzed().toString()
     assert plan.splitlines()[0].startswith("Join")
+
+
+JOBS_WITH_LOOKUP_JOINS = [
+    ("screening", "transfer_screening"), ("screening", "transfer_screening_debtor"),
+    ("screening", "transfer_screening_asof"), ("screening", "transfer_unmatched"),
+    ("screening", "transfer_route_summary"), ("screening", "debtor_blacklisted_transfers"),
+    ("screening", "top_invalid_creditors"), ("screening", "blacklist_exposure_hops"),
+    ("cards", "card_decisioning"), ("cards", "card_unmatched"), ("cards", "card_client_join"),
+    ("reference", "card_owner_mismatch"), ("reference", "reference_integrity_orphans"),
+]
+
+
+@pytest.mark.parametrize("module,name", JOBS_WITH_LOOKUP_JOINS,
+                         ids=[n for _, n in JOBS_WITH_LOOKUP_JOINS])
+def test_jobs_give_the_same_rows_on_the_hot_key_path(spark, module, name, sf_small):
+    import importlib
+    job = getattr(importlib.import_module(f"paywatch.plans.{module}"), name)
+    key = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    before = spark.conf.get(key)
+    plain = job(spark, sf_small).collect()
+    spark.conf.set(key, "1KB")
+    try:
+        split = job(spark, sf_small).collect()
+    finally:
+        spark.conf.set(key, before)
+    def canon(rows):
+        # Sums may differ in the last bits with the summation order.
+        return sorted(str(tuple(float(f"{v:.12g}") if isinstance(v, float) and v == v else v
+                                for v in r)) for r in rows)
+    assert canon(plain) == canon(split)
