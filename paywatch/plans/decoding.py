@@ -7,6 +7,7 @@ included; quarantine lists the rows a check rejects, with the first reason.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paywatch.plans.common import decoded
 from paywatch.session import apply_job_settings
@@ -59,3 +60,16 @@ def malformed_card_transactions(spark: SparkSession, source_dir: str) -> DataFra
 
 def malformed_clients(spark: SparkSession, source_dir: str) -> DataFrame:
     return _quarantine(spark, source_dir, CLIENT)
+
+
+def rejects_by_reason_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined records per feed, first reason and UTC day of delivery."""
+    parts = []
+    for layout in (CLIENT, TRANSFER, CARD_TX):
+        bad = _quarantine(spark, source_dir, layout)
+        parts.append(bad.select(F.lit(layout.table).alias("feed"), "reason",
+                                F.to_date("broker_time").alias("day")))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return union.groupBy("feed", "reason", "day").agg(F.count(F.lit(1)).alias("rows"))

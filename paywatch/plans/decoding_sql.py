@@ -35,3 +35,8 @@ INGEST_FEEDS_SQL = " UNION ALL ".join(
        if LAYOUTS[t].checks else
        f"count(*)::BIGINT AS rows_ok, 0::BIGINT AS rows_rejected FROM {t}")
     for t in LAYOUTS)
+
+REJECTS_BY_REASON_DAILY_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS feed, reason, CAST(timezone('UTC', broker_time) AS DATE) AS day, "
+    f"count(*)::BIGINT AS rows FROM {decoded(t, reason=True)} d WHERE malformed GROUP BY ALL"
+    for t in ("client_feed", "transfer_feed", "card_tx_feed"))

@@ -231,3 +231,49 @@ def blacklist_current_upsert(spark: SparkSession, source_dir: str,
     stored = spark.read.parquet(table)
     return stored.select("iban", "blacklisted", F.col("partition").alias("last_partition"),
                          F.col("offset").alias("last_offset"))
+
+
+BOTH_FAILED = "both"
+
+
+def transfer_screening_both_parties(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Screen creditor and debtor together, naming the party that failed.
+
+    Transfers are routed as in creditor screening (the creditor must be
+    listed), but the valid topic additionally requires the debtor to be
+    unlisted or flagged exactly ``N``. ``failed_party`` is ``creditor``,
+    ``debtor``, ``both`` or NULL for valid transfers. This closes the blind
+    spot of creditor-only screening without changing which transfers route.
+    """
+    transfers, updates = _inputs(spark, source_dir)
+    flags = scr.current_flags(updates, with_counts=False)
+    cred = scr.attach_flag(transfers, flags, "creditor_iban")
+    deb = flags.select(F.col("iban").alias("__d"), F.col("blacklisted").alias("debtor_flag"))
+    both = lookup_join(cred, deb, "debtor_iban", "__d", "left", unique_lookup=True)
+    creditor_bad = ~F.col("blacklisted").eqNullSafe(F.lit("N"))
+    debtor_bad = F.col("__d").isNotNull() & ~F.col("debtor_flag").eqNullSafe(F.lit("N"))
+    failed = (F.when(creditor_bad & debtor_bad, F.lit(BOTH_FAILED))
+              .when(creditor_bad, F.lit("creditor")).when(debtor_bad, F.lit("debtor")))
+    return both.select(F.col("tx_id").alias("key"),
+                       F.when(failed.isNull(), F.lit(TRANSFER_VALID_TOPIC))
+                       .otherwise(F.lit(TRANSFER_INVALID_TOPIC)).alias("topic"),
+                       failed.alias("failed_party"))
+
+
+def blacklist_flapping_accounts(spark: SparkSession, source_dir: str,
+                                min_changes: int = 2) -> DataFrame:
+    """IBANs whose flag changed at least ``min_changes`` times within one UTC day of delivery.
+
+    A change is an update whose flag text differs (NULL-aware) from the IBAN's
+    previous update in position order; the change counts on the day it was
+    delivered. Frequent flips point at a misbehaving upstream system.
+    """
+    updates = decoded(spark, source_dir, BLACKLIST)
+    w = Window.partitionBy("iban").orderBy("offset", "partition")
+    changes = updates.select(
+        "iban", F.to_date("broker_time").alias("day"),
+        (F.row_number().over(w) > 1).alias("__later"),
+        F.lag("blacklisted").over(w).eqNullSafe(F.col("blacklisted")).alias("__same"))
+    flips = changes.where(F.col("__later") & ~F.col("__same"))
+    return (flips.groupBy("iban", "day").agg(F.count(F.lit(1)).alias("changes"))
+            .where(F.col("changes") >= min_changes))

@@ -115,3 +115,29 @@ hop2 AS (SELECT DISTINCT l.dst AS iban FROM links l JOIN hop1 h ON l.src = h.iba
 SELECT iban, 1 AS hops, seeds_adjacent FROM hop1
 UNION ALL SELECT iban, 2, 0::BIGINT FROM hop2
 """
+
+TRANSFER_SCREENING_BOTH_PARTIES_SQL = f"""
+WITH j AS (
+  SELECT t.tx_id, c.blacklisted AS cf, d.iban AS d_iban, d.blacklisted AS df
+  FROM {_T} t JOIN {_CUR} c ON t.creditor_iban = c.iban
+  LEFT JOIN {_CUR} d ON t.debtor_iban = d.iban),
+f AS (
+  SELECT tx_id, cf IS DISTINCT FROM 'N' AS cb,
+         d_iban IS NOT NULL AND df IS DISTINCT FROM 'N' AS db FROM j)
+SELECT tx_id AS key,
+       CASE WHEN cb OR db THEN '{INVALID}' ELSE '{VALID}' END AS topic,
+       CASE WHEN cb AND db THEN 'both' WHEN cb THEN 'creditor' WHEN db THEN 'debtor' END
+         AS failed_party
+FROM f
+"""
+
+BLACKLIST_FLAPPING_ACCOUNTS_SQL = f"""
+WITH o AS (
+  SELECT iban, CAST(timezone('UTC', broker_time) AS DATE) AS day, blacklisted,
+         row_number() OVER (PARTITION BY iban ORDER BY "offset", "partition") AS i,
+         lag(blacklisted) OVER (PARTITION BY iban ORDER BY "offset", "partition") AS prev
+  FROM {_B} b)
+SELECT iban, day, count(*)::BIGINT AS changes FROM o
+WHERE i > 1 AND prev IS DISTINCT FROM blacklisted
+GROUP BY iban, day HAVING count(*) >= 2
+"""

@@ -26,6 +26,7 @@ CASES = [
     (d.malformed_card_transactions, q.MALFORMED_CARD_TRANSACTIONS_SQL),
     (d.malformed_clients, q.MALFORMED_CLIENTS_SQL),
     (ingest_feeds, q.INGEST_FEEDS_SQL),
+    (d.rejects_by_reason_daily, q.REJECTS_BY_REASON_DAILY_SQL),
 ]
 
 

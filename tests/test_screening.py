@@ -23,6 +23,8 @@ CASES = [
     (s.transfer_deduplicated, q.TRANSFER_DEDUPLICATED_SQL),
     (s.transfer_screening_asof, q.TRANSFER_SCREENING_ASOF_SQL),
     (s.blacklist_exposure_hops, q.BLACKLIST_EXPOSURE_HOPS_SQL),
+    (s.transfer_screening_both_parties, q.TRANSFER_SCREENING_BOTH_PARTIES_SQL),
+    (s.blacklist_flapping_accounts, q.BLACKLIST_FLAPPING_ACCOUNTS_SQL),
 ]
 
 
@@ -67,3 +69,9 @@ def test_deduplicated_is_idempotent(spark, sf_small):
     twice = first_per_key(once.drop("deliveries"), ["tx_id"], cols, count_as="deliveries")
     assert twice.where("deliveries <> 1").count() == 0
     assert once.drop("deliveries").exceptAll(twice.drop("deliveries")).count() == 0
+
+
+def test_both_parties_routes_the_same_transfers(spark, sf_small):
+    both = s.transfer_screening_both_parties(spark, sf_small)
+    assert both.count() == s.transfer_screening(spark, sf_small).count()
+    assert both.where("failed_party IS NULL AND topic <> 'transaction-transfer-topic-valid'").count() == 0
