@@ -31,8 +31,6 @@ TRANSFER_FIELDS = [
     "variable_code", "specific_code", "constant_code", "creditor_iban", "debtor_iban",
 ]
 
-ROUTED_COLUMNS = ["key", "value", "topic"]
-
 
 def current_flags(updates: DataFrame, with_counts: bool = True) -> DataFrame:
     """One row per IBAN: its flag at the highest offset (ties: higher partition).

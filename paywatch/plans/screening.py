@@ -155,14 +155,6 @@ def transfer_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
         count_as="deliveries")
 
 
-def well_formed_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deduplicated transfers whose first delivery decodes cleanly."""
-    transfers = decoded(spark, source_dir, TRANSFER)
-    firsts = first_per_key(transfers, ["tx_id"],
-                           scr.TRANSFER_FIELDS[1:] + ["partition", "offset", "malformed"])
-    return firsts.where(~F.col("malformed"))
-
-
 def blacklist_exposure_hops(spark: SparkSession, source_dir: str, k: int = 2) -> DataFrame:
     """Accounts within ``k`` undirected transfer links of a currently blacklisted account.
 

@@ -88,7 +88,7 @@ _ENCODERS = {
 }
 
 
-def encode_value(layout: Layout, df: DataFrame | None = None) -> Column:
+def encode_value(layout: Layout) -> Column:
     """The wire text of a typed record; NULL when a field is NULL."""
     return fmt.join_fields(*[_ENCODERS[k](F.col(n)) for n, k in layout.fields])
 
