@@ -37,10 +37,12 @@ def decode_blacklist_updates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def decode_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed account records; unknown types and owners are kept as sent."""
     return decoded(spark, source_dir, ACCOUNT)
 
 
 def decode_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Card records linked to their account; numbers, CVVs and expiry stay text."""
     return decoded(spark, source_dir, CARD)
 
 
@@ -55,10 +57,12 @@ def malformed_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def malformed_card_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Card transactions that fail decoding: raw text, position and first reason."""
     return _quarantine(spark, source_dir, CARD_TX)
 
 
 def malformed_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Client records whose age or limit cannot be read, with the first reason."""
     return _quarantine(spark, source_dir, CLIENT)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywatch.plans.cards import accepted_rules
+from paywatch.plans.reports import clean_card_transactions
 from paywatch.session import new_work_dir, apply_job_settings
 from paywatch.sources.feeds import read_feed_stream
 from paywatch.sources.sinks import ROUTED, read_batches, stream_path
@@ -39,27 +40,38 @@ def blacklist_materialize_stream(spark: SparkSession, source_dir: str) -> DataFr
     return ss.read_blacklist_table(spark, _materialize(spark, source_dir, work))
 
 
-def transfer_screening_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Continuous screening: blacklist backlog first, then transfers batch by batch."""
+def transfer_screening_stream(spark: SparkSession, source_dir: str,
+                              console: bool = False) -> DataFrame:
+    """Continuous screening: blacklist backlog first, then transfers batch by batch.
+
+    Each batch is computed once and written to the topic sink and, with
+    ``console``, printed as well.
+    """
     apply_job_settings(spark)
     work = new_work_dir(spark, "transfer-stream")
     table = _materialize(spark, source_dir, work)
     out = f"{work}/routed"
+    sinks = [ss.topic_sink(out)] + ([ss.console_sink] if console else [])
     ss.screen_transfers_stream(_stream(spark, source_dir, "transfer_feed"), table,
-                               f"{work}/checkpoints/transfers", [ss.topic_sink(out)]
-                               ).awaitTermination()
+                               f"{work}/checkpoints/transfers", sinks).awaitTermination()
     return read_batches(spark, out, ROUTED).select("key", "value", "topic")
 
 
-def card_decisioning_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Continuous decisioning: card transactions and clients joined as two streams."""
+def card_decisioning_stream(spark: SparkSession, source_dir: str,
+                            console: bool = False) -> DataFrame:
+    """Continuous decisioning: card transactions and clients joined as two streams.
+
+    The decision table is loaded and validated once, before the query starts;
+    rejected pairs go to a rejects table beside the routed output.
+    """
     apply_job_settings(spark)
     work = new_work_dir(spark, "card-stream")
     rules, _ = accepted_rules(spark, source_dir)
     out = f"{work}/routed"
+    sinks = [sc.routed_sink(out)] + ([ss.console_sink] if console else [])
     sc.decide_cards_stream(_stream(spark, source_dir, "card_tx_feed"),
                            _stream(spark, source_dir, "client_feed"), rules,
-                           f"{work}/checkpoints/cards", [sc.routed_sink(out)],
+                           f"{work}/checkpoints/cards", sinks,
                            rejects_path=f"{work}/rejects").awaitTermination()
     return read_batches(spark, out, ROUTED).select("topic", "key", "value")
 
@@ -87,7 +99,6 @@ def screened_transfers_hourly(spark: SparkSession, source_dir: str) -> DataFrame
 
 def card_bursts_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """The same burst windows computed in one batch pass over the dump."""
-    from paywatch.plans.reports import clean_card_transactions
     tx = clean_card_transactions(spark, source_dir).where(F.col("card_number").isNotNull())
     counts = (tx.groupBy("card_number", F.window("transaction_date", mon.BURST_WINDOW).alias("w"))
               .agg(F.count(F.lit(1)).alias("transactions")))

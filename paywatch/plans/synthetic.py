@@ -32,28 +32,33 @@ def _rows(spark: SparkSession, source_dir: str, table: str) -> int:
 
 
 def generate_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Synthetic clients, as many as the client feed has, named from the word lists."""
     apply_job_settings(spark)
     return syn.generate_clients(spark, read_name_lists(spark, source_dir),
                                 population_like(spark, source_dir))
 
 
 def generate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One to three synthetic accounts per generated client."""
     apply_job_settings(spark)
     return syn.generate_accounts(spark, population_like(spark, source_dir))
 
 
 def generate_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One to three synthetic cards per generated account."""
     apply_job_settings(spark)
     return syn.generate_cards(spark, population_like(spark, source_dir))
 
 
 def generate_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Synthetic transfers between generated accounts, as many as the transfer feed has."""
     apply_job_settings(spark)
     return syn.generate_transfers(spark, population_like(spark, source_dir),
                                   _rows(spark, source_dir, "transfer_feed"), PERIOD)
 
 
 def generate_card_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Synthetic card transactions with consistent error codes, as many as the card feed has."""
     apply_job_settings(spark)
     return syn.generate_card_transactions(spark, population_like(spark, source_dir),
                                           _rows(spark, source_dir, "card_tx_feed"), PERIOD)

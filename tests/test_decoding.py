@@ -12,7 +12,7 @@ from paywatch.plans import decoding_sql as q
 from paywatch.plans.ingest import ingest_feeds
 from paywatch.sources.decode import decode, encode, malformed
 from paywatch.sources.feeds import ENVELOPE
-from paywatch.sources.layouts import CLIENT, TRANSFER
+from paywatch.sources.layouts import CARD_TX, CLIENT, TRANSFER
 from tests.frames import assert_same, duck
 
 CASES = [
@@ -112,3 +112,38 @@ def test_schema_is_fixed(spark, sf_small):
     assert df.schema["amount"].dataType == T.DoubleType()
     assert df.schema["transaction_date"].dataType == T.TimestampType()
     assert df.schema["malformed"].dataType == T.BooleanType()
+
+
+def _records(layout):
+    """Made-up typed records for a layout: text without commas, finite doubles, whole minutes."""
+    from hypothesis import strategies as st
+    text = st.text(alphabet=st.characters(blacklist_characters=",\n\r", blacklist_categories=("Cs",)),
+                   max_size=12)
+    minute = st.datetimes(min_value=dt.datetime(2000, 1, 1), max_value=dt.datetime(2099, 12, 31)) \
+        .map(lambda d: d.replace(second=0, microsecond=0))
+    kinds = {
+        "text": text,
+        "double": st.floats(allow_nan=False, allow_infinity=True, width=64),
+        "int": st.integers(min_value=-2**31, max_value=2**31 - 1),
+        "yes": st.booleans(),
+        "minute": minute,
+    }
+    return st.lists(st.tuples(*[kinds[k] for _, k in layout.fields]), min_size=1, max_size=25)
+
+
+@pytest.mark.parametrize("layout", [CLIENT, TRANSFER, CARD_TX], ids=lambda lay: lay.name)
+def test_encoding_then_decoding_gives_back_the_fields(spark, layout):
+    from hypothesis import given, settings, HealthCheck
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(_records(layout))
+    def check(records):
+        typed = spark.createDataFrame(records, layout.schema())
+        wire = encode(typed, layout).selectExpr(
+            "CAST(key AS BINARY) AS key", "CAST(value AS BINARY) AS value", "topic",
+            "0 AS partition", "0L AS offset", "current_timestamp() AS timestamp")
+        back = decode(wire, layout).select(*layout.names)
+        left, right = typed.select(*layout.names), back
+        assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
+
+    check()

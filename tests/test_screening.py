@@ -75,3 +75,20 @@ def test_both_parties_routes_the_same_transfers(spark, sf_small):
     both = s.transfer_screening_both_parties(spark, sf_small)
     assert both.count() == s.transfer_screening(spark, sf_small).count()
     assert both.where("failed_party IS NULL AND topic <> 'transaction-transfer-topic-valid'").count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf_small):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    a = s.transfer_screening(spark, sf_small).collect()
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = s.transfer_screening(spark, sf_small).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(str, a)) == sorted(map(str, b))
+
+
+def test_scans_read_only_the_value_column(spark, sf_small):
+    plan = s.transfer_screening(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
+    assert schemas and all("timestamp" not in line and "key:" not in line for line in schemas)
