@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import logging
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywatch.operators import cards as cd
 from paywatch.operators import rules as rl
-from paywatch.operators.latest import latest_per_key
 from paywatch.operators.scoring import demo_score_column, midpoint_model, score_with
 from paywatch.operators.skew import lookup_join
+from paywatch.operators.upsert import merge_latest_into
 from paywatch.plans.common import decoded
 from paywatch.sources.feeds import read_decision_rules
+from paywatch.session import new_work_dir
 from paywatch.sources.layouts import CARD_TX, CLIENT
+from paywatch.sources.sinks import read_routed, write_routed, write_table
 
 SEED = 42
 
+log = logging.getLogger(__name__)
+
 
 def _card_tx(spark: SparkSession, source_dir: str) -> DataFrame:
     return decoded(spark, source_dir, CARD_TX, keep_raw=True)
@@ -34,9 +41,15 @@ def _candidates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def accepted_rules(spark: SparkSession, source_dir: str) -> tuple[list[rl.Rule], DataFrame]:
-    """Load and validate the decision table once; (accepted rules, verdict table)."""
+    """Load and validate the decision table once; (accepted rules, verdict table).
+
+    Every rejected rule is reported in the log with its reason.
+    """
     verdicts = rl.validate_rules(spark, rl.load_rules(read_decision_rules(spark, source_dir)),
                                  cd.rule_schema())
+    for rule, reason in verdicts:
+        if reason is not None:
+            log.warning("decision rule %s (%s) rejected: %s", rule.position, rule.name, reason)
     return rl.accepted(verdicts), rl.validated_frame(spark, verdicts)
 
 
@@ -53,9 +66,12 @@ def card_unmatched(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("tx_id", "client_id", "card_number", "partition", "offset", "broker_time"))
 
 
-def card_decision_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pairs that decisioning rejects instead of stopping, with the first reason."""
-    return cd.reject_rows(cd.split_candidates(_pairs(spark, source_dir))[1])
+def card_decision_rejects(spark: SparkSession, source_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Pairs that decisioning rejects instead of stopping, with the first reason,
+    written to a rejects table; returns the table as written."""
+    out = out_dir or f"{new_work_dir(spark, 'card-rejects')}/rejects"
+    return write_table(cd.reject_rows(cd.split_candidates(_pairs(spark, source_dir))[1]), out)
 
 
 def client_demo_score(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,7 +91,7 @@ def client_score_user_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def decision_rules_validated(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The decision table with a verdict per rule."""
+    """The decision table with a verdict per rule; rejected rules are also logged."""
     return accepted_rules(spark, source_dir)[1]
 
 
@@ -94,14 +110,37 @@ def rule_hit_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return rl.hit_counts(spark, scored, rules)
 
 
-def card_decisioning(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Routed card records: paired, scored, decided by the table, encoded."""
+def decided_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Routed card records ``topic, key, value``: paired, scored, decided, encoded."""
     rules, _ = accepted_rules(spark, source_dir)
     routed, _ = cd.decide_cards(_card_tx(spark, source_dir), _clients(spark, source_dir),
                                 rules, SEED)
     return routed
 
 
+def _decide_and_write(card_tx: DataFrame, clients: DataFrame, rules: list[rl.Rule],
+                      out: str) -> DataFrame:
+    """Routed records to ``out/topics`` (one folder per topic), rejected pairs to
+    ``out/rejects``. The pairing is computed once and kept for both writes."""
+    pairs = cd.pair_with_clients(card_tx, clients).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        candidates, rejects = cd.split_candidates(pairs)
+        write_routed(cd.encode_decided(cd.decide(candidates, rules, SEED)), f"{out}/topics")
+        write_table(cd.reject_rows(rejects), f"{out}/rejects")
+    finally:
+        pairs.unpersist()
+    return read_routed(card_tx.sparkSession, f"{out}/topics").select("topic", "key", "value")
+
+
+def card_decisioning(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decide every card transaction with each record of its client and write the
+    routed records to their topics and the rejected pairs to a rejects table;
+    returns the routed records as written."""
+    rules, _ = accepted_rules(spark, source_dir)
+    out = out_dir or new_work_dir(spark, "card-decisioning")
+    return _decide_and_write(_card_tx(spark, source_dir), _clients(spark, source_dir), rules, out)
+
+
 def card_routing_default(spark: SparkSession, source_dir: str) -> DataFrame:
     """Routing with an empty rule base: valid without error code, invalid otherwise."""
     routed, _ = cd.decide_cards(_card_tx(spark, source_dir), _clients(spark, source_dir),
@@ -109,22 +148,25 @@ def card_routing_default(spark: SparkSession, source_dir: str) -> DataFrame:
     return routed
 
 
-def current_clients(clients: DataFrame) -> DataFrame:
-    """Each client id's latest record (highest offset, ties higher partition)."""
-    return latest_per_key(clients, ["client_id"],
-                          cd.CLIENT_ATTRIBUTES + ["partition", "offset"])
-
+def card_decisioning_current_client(spark: SparkSession, source_dir: str,
+                                    out_dir: str | None = None) -> DataFrame:
+    """Decisioning against each client's current record only: no duplicates, no re-emits.
 
-def card_decisioning_current_client(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Decisioning against each client's current record only: no duplicates, no re-emits."""
+    The client records are upserted by client id into a current-client table
+    (latest position wins), and transactions are decided against that table;
+    routed records and rejects are written as in ``card_decisioning``.
+    """
     rules, _ = accepted_rules(spark, source_dir)
-    clients = current_clients(_clients(spark, source_dir))
-    routed, _ = cd.decide_cards(_card_tx(spark, source_dir), clients, rules, SEED)
-    return routed
+    out = out_dir or new_work_dir(spark, "card-decisioning-current")
+    table = f"{out}/current_clients"
+    merge_latest_into(spark, table, _clients(spark, source_dir), ["client_id"],
+                      cd.CLIENT_ATTRIBUTES)
+    current = spark.read.parquet(table)
+    return _decide_and_write(_card_tx(spark, source_dir), current, rules, out)
 
 
 def decision_route_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decided card records per final topic and rule message."""
-    routed = card_decisioning(spark, source_dir)
+    routed = decided_cards(spark, source_dir)
     return (routed.groupBy("topic", F.substring_index("value", ",", -1).alias("rule_message"))
             .agg(F.count(F.lit(1)).alias("rows")))

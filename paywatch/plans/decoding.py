@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywatch.plans.common import decoded
-from paywatch.session import apply_job_settings
+from paywatch.session import apply_job_settings, new_work_dir
 from paywatch.sources.decode import malformed
 from paywatch.sources.feeds import read_feed
 from paywatch.sources.layouts import ACCOUNT, BLACKLIST, CARD, CARD_TX, CLIENT, TRANSFER, Layout
+from paywatch.sources.sinks import write_table
 
 
 def decode_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,19 +52,27 @@ def _quarantine(spark: SparkSession, source_dir: str, layout: Layout) -> DataFra
     return malformed(read_feed(spark, source_dir, layout.table), layout)
 
 
-def malformed_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Transfers that fail decoding: raw text, position and first reason."""
-    return _quarantine(spark, source_dir, TRANSFER)
+def _quarantined(spark: SparkSession, source_dir: str, layout: Layout,
+                 out_dir: str | None) -> DataFrame:
+    """Write the quarantine rows of one feed to a rejects table; return it as written."""
+    out = out_dir or f"{new_work_dir(spark, 'rejects')}/{layout.table}"
+    return write_table(_quarantine(spark, source_dir, layout), out)
 
 
-def malformed_card_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Card transactions that fail decoding: raw text, position and first reason."""
-    return _quarantine(spark, source_dir, CARD_TX)
+def malformed_transfers(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Transfers that fail decoding, written to a rejects table: raw text, position and first reason."""
+    return _quarantined(spark, source_dir, TRANSFER, out_dir)
 
 
-def malformed_clients(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Client records whose age or limit cannot be read, with the first reason."""
-    return _quarantine(spark, source_dir, CLIENT)
+def malformed_card_transactions(spark: SparkSession, source_dir: str,
+                                out_dir: str | None = None) -> DataFrame:
+    """Card transactions that fail decoding, written to a rejects table with the first reason."""
+    return _quarantined(spark, source_dir, CARD_TX, out_dir)
+
+
+def malformed_clients(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Client records whose age or limit cannot be read, written to a rejects table."""
+    return _quarantined(spark, source_dir, CLIENT, out_dir)
 
 
 def rejects_by_reason_daily(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from paywatch.plans.common import decoded
 from paywatch.session import checkpoint_root, new_work_dir
 from paywatch.sources.layouts import (BLACKLIST, TRANSFER, TRANSFER_INVALID_TOPIC,
                                       TRANSFER_VALID_TOPIC)
+from paywatch.sources.sinks import read_routed, write_routed
 
 UNMATCHED_ROUTE = "unmatched"
 
@@ -29,12 +30,20 @@ def blacklist_current(spark: SparkSession, source_dir: str) -> DataFrame:
     return scr.current_flags(decoded(spark, source_dir, BLACKLIST))
 
 
-def transfer_screening(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Route every transfer with a listed creditor to the valid or invalid topic."""
+def screened_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every transfer with a listed creditor as a routed record ``key, value, topic``."""
     transfers, updates = _inputs(spark, source_dir)
     return scr.screen_transfers(transfers, updates, party="creditor_iban")
 
 
+def transfer_screening(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Screen every transfer against its creditor's current flag and write each routed
+    record to the folder of the topic it names; returns the records as written."""
+    out = out_dir or f"{new_work_dir(spark, 'transfer-screening')}/topics"
+    write_routed(screened_transfers(spark, source_dir), out)
+    return read_routed(spark, out).select("key", "value", "topic")
+
+
 def transfer_screening_debtor(spark: SparkSession, source_dir: str) -> DataFrame:
     """The same screening with the debtor as the screened party."""
     transfers, updates = _inputs(spark, source_dir)

@@ -33,11 +33,28 @@ def stream_path(source_dir: str, table: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def write_routed(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Routed records to Parquet, one folder per topic."""
+def write_routed(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Routed records to Parquet, one folder per topic (``path/topic=<name>``).
+
+    The default overwrite makes a rerun over the same input replace its output.
+    """
     df.select("topic", "key", "value").write.mode(mode).partitionBy("topic").parquet(path)
 
 
+def read_routed(spark: SparkSession, path: str) -> DataFrame:
+    """Everything under a ``write_routed`` folder, topic recovered from the folder names."""
+    return spark.read.schema(ROUTED).parquet(path)
+
+
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Overwrite a Parquet table and return it as read back from storage."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
     """One micro-batch to its own folder, replacing an earlier attempt of the same batch."""
     writer = df.write.mode("overwrite")

@@ -125,7 +125,7 @@ def test_route_summary_adds_up(spark, sf_small):
 
 
 def test_default_plan_runs_no_python(spark, sf_small):
-    plan = c.card_decisioning(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    plan = c.decided_cards(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
 
 

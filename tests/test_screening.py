@@ -89,6 +89,6 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
 
 
 def test_scans_read_only_the_value_column(spark, sf_small):
-    plan = s.transfer_screening(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    plan = s.screened_transfers(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
     assert schemas and all("timestamp" not in line and "key:" not in line for line in schemas)
