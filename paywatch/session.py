@@ -63,20 +63,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     and survive executor loss). Only a local-mode session without the setting
     gets a private folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    root = sc.getCheckpointDir() if sc is not None else None
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if root and sc is not None:
+            # Named in the configuration but not yet registered with the context.
+            sc.setCheckpointDir(root)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = (sc.master if sc is not None else "") or ""
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
             "before running streaming or materialising jobs")
-    root = tempfile.mkdtemp(prefix="paywatch-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    # Local mode only: a private folder, registered with the context (the
+    # setting itself cannot change once the session runs).
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="paywatch-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
@@ -97,7 +104,11 @@ def ship_package(spark: SparkSession) -> None:
     Needed only by jobs that run Python on executors (pandas UDFs); harmless
     when the package is already installed on the cluster.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Remote sessions ship code through their own artifact mechanism.
+        return
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))

@@ -46,10 +46,13 @@ def spread_small_input(df: DataFrame, spark: SparkSession) -> DataFrame:
     the per-record decoding on one core. Only then is it round-robin spread;
     a large input already has more splits than cores and is left untouched.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(2 * cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (remote clients) leave the scan alone.
+        return df
+    return df.repartition(2 * cores) if splits < cores else df
 
 
 def read_feed(spark: SparkSession, source_dir: str, table: str, spread: bool = True) -> DataFrame:
