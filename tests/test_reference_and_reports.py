@@ -72,6 +72,13 @@ def test_quantiles_within_rank_error(spark, folder, sf_small, odd_dir):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
 
 
+def test_flat_rows_equal_flattened_nesting(spark, sf_small):
+    from paywatch.operators.reference import flatten_portfolios
+    direct = r.flatten_client_tree(spark, sf_small)
+    via_nesting = flatten_portfolios(r.client_portfolio_nested(spark, sf_small))
+    assert direct.exceptAll(via_nesting).count() == 0 and via_nesting.exceptAll(direct).count() == 0
+
+
 def test_nested_portfolio_round_trips(spark, sf_small):
     nested = r.client_portfolio_nested(spark, sf_small)
     flat = r.flatten_client_tree(spark, sf_small)
