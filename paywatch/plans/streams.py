@@ -49,11 +49,11 @@ def transfer_screening_stream(spark: SparkSession, source_dir: str,
     """
     apply_job_settings(spark)
     work = new_work_dir(spark, "transfer-stream")
-    table = _materialize(spark, source_dir, work)
     out = f"{work}/routed"
     sinks = [ss.topic_sink(out)] + ([ss.console_sink] if console else [])
-    ss.screen_transfers_stream(_stream(spark, source_dir, "transfer_feed"), table,
-                               f"{work}/checkpoints/transfers", sinks).awaitTermination()
+    _, screening = ss.run_screening(_stream(spark, source_dir, "blacklist_feed"),
+                                    _stream(spark, source_dir, "transfer_feed"), work, sinks)
+    screening.awaitTermination()
     return read_batches(spark, out, ROUTED).select("key", "value", "topic")
 
 
