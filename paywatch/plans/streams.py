@@ -8,6 +8,8 @@ outputs live in a fresh folder under the session's checkpoint root.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,26 @@ from paywatch.streaming import monitors as mon
 from paywatch.streaming import screening as ss
 
 
+@contextmanager
+def state_partitions(spark: SparkSession):
+    """Size the shuffle (and hence state-store) partitions of queries started inside
+    to the cluster: twice its default parallelism. A stateful query keeps the
+    count it starts with for the life of its checkpoint; the session setting is
+    restored afterwards."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        cores = None
+    if cores:
+        spark.conf.set(key, str(2 * cores))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return read_feed_stream(spark, stream_path(source_dir, table))
 
@@ -51,9 +73,10 @@ def transfer_screening_stream(spark: SparkSession, source_dir: str,
     work = new_work_dir(spark, "transfer-stream")
     out = f"{work}/routed"
     sinks = [ss.topic_sink(out)] + ([ss.console_sink] if console else [])
-    _, screening = ss.run_screening(_stream(spark, source_dir, "blacklist_feed"),
-                                    _stream(spark, source_dir, "transfer_feed"), work, sinks)
-    screening.awaitTermination()
+    with state_partitions(spark):
+        _, screening = ss.run_screening(_stream(spark, source_dir, "blacklist_feed"),
+                                        _stream(spark, source_dir, "transfer_feed"), work, sinks)
+        screening.awaitTermination()
     return read_batches(spark, out, ROUTED).select("key", "value", "topic")
 
 
@@ -69,10 +92,11 @@ def card_decisioning_stream(spark: SparkSession, source_dir: str,
     rules, _ = accepted_rules(spark, source_dir)
     out = f"{work}/routed"
     sinks = [sc.routed_sink(out)] + ([ss.console_sink] if console else [])
-    sc.decide_cards_stream(_stream(spark, source_dir, "card_tx_feed"),
-                           _stream(spark, source_dir, "client_feed"), rules,
-                           f"{work}/checkpoints/cards", sinks,
-                           rejects_path=f"{work}/rejects").awaitTermination()
+    with state_partitions(spark):
+        sc.decide_cards_stream(_stream(spark, source_dir, "card_tx_feed"),
+                               _stream(spark, source_dir, "client_feed"), rules,
+                               f"{work}/checkpoints/cards", sinks,
+                               rejects_path=f"{work}/rejects").awaitTermination()
     return read_batches(spark, out, ROUTED).select("topic", "key", "value")
 
 
@@ -81,8 +105,9 @@ def card_burst_events(spark: SparkSession, source_dir: str) -> DataFrame:
     apply_job_settings(spark)
     work = new_work_dir(spark, "card-bursts")
     alerts = f"{work}/alerts"
-    mon.card_bursts_stream(_stream(spark, source_dir, "card_tx_feed"), alerts,
-                           f"{work}/checkpoints/bursts").awaitTermination()
+    with state_partitions(spark):
+        mon.card_bursts_stream(_stream(spark, source_dir, "card_tx_feed"), alerts,
+                               f"{work}/checkpoints/bursts").awaitTermination()
     return mon.read_bursts(spark, alerts)
 
 
