@@ -211,3 +211,24 @@ def test_stream_deduplication_keeps_one_row_per_id(spark, root):
     deduplicate_stream(tr.stream(), f"{root}/dedup", f"{root}/ck").awaitTermination()
     ids = sorted(r.tx_id for r in spark.read.parquet(f"{root}/dedup").collect())
     assert ids == ["t1", "t2", "t3"]
+
+
+def test_continuous_screening_until_stopped(spark, root):
+    bl, tr = Feed(spark, root, "bl"), Feed(spark, root, "tr")
+    bl.send("SKA,N", "SKB,Y")
+    tr.send(tx("t1", "SKA"), tx("t2", "SKB"))
+    out = f"{root}/out"
+    changelog, screening = ss.run_screening(bl.stream(), tr.stream(), f"{root}/work",
+                                            [ss.topic_sink(out)], available_now=False)
+    try:
+        screening.processAllAvailable()
+        bl.send("SKA,Y")
+        changelog.processAllAvailable()
+        tr.send(tx("t3", "SKA"))
+        screening.processAllAvailable()
+    finally:
+        screening.stop()
+        changelog.stop()
+    assert routed(spark, out) == {("t1", "transaction-transfer-topic-valid"),
+                                  ("t2", "transaction-transfer-topic-invalid"),
+                                  ("t3", "transaction-transfer-topic-invalid")}
