@@ -115,3 +115,16 @@ def test_encoded_records_decode_back(spark, sf_small):
                         F.concat_ws(",", "iban", "account_type", F.col("balance").cast("string"),
                                     "client_id").alias("value"))
     assert enc.exceptAll(again).count() == 0
+
+
+def test_integrity_thresholds_warn_or_fail(spark, sf_small, caplog):
+    import logging
+    with caplog.at_level(logging.WARNING):
+        counts = {row.check: row.orphans for row in r.reference_integrity_orphans(spark, sf_small).collect()}
+    over = [c for c, n in counts.items() if n > 0]
+    assert all(any(c in rec.getMessage() for rec in caplog.records) for c in over)
+    loose = {c: n for c, n in counts.items()}
+    r.reference_integrity_orphans(spark, sf_small, thresholds=loose, fail=True)
+    if over:
+        with pytest.raises(ValueError):
+            r.reference_integrity_orphans(spark, sf_small, fail=True)
