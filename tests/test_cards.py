@@ -149,3 +149,17 @@ def test_strict_mode_fails_instead_of_diverting(spark, sf_small):
     clean = clients.where("NOT malformed")
     ok, _ = decide_cards(tx.where("NOT malformed"), clean, [], strict=True)
     assert ok.count() == decide_cards(tx.where("NOT malformed"), clean, [])[0].count()
+
+
+def test_batch_validation_agrees_with_rule_by_rule(spark):
+    probe_rules = [rl.Rule(1, "a", "amount > 10", None, "A"),
+                   rl.Rule(2, "b", "amount + 1", None, None),
+                   rl.Rule(3, "c", "count(*) > 1", None, None),
+                   rl.Rule(4, "d", "age < 21", "t", "X, Y"),
+                   rl.Rule(5, "e", "gender = 'F'", "t", None)]
+    probe = spark.createDataFrame([], rule_schema())
+    want = [(r, rl.check_rule(r, probe)) for r in probe_rules]
+    assert rl.validate_rules(spark, probe_rules, rule_schema()) == want
+    good = [probe_rules[0], probe_rules[3], probe_rules[4]]
+    assert [v for _, v in rl.validate_rules(spark, good, rule_schema())] == [
+        None, "comma_in_message", None]
