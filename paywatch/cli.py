@@ -87,6 +87,7 @@ JOBS: dict[str, Job] = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write or print its result."""
     parser = argparse.ArgumentParser(prog="paywatch", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("source_dir", help="folder holding the topic dumps and lookup tables")

@@ -90,6 +90,7 @@ def decide(candidates: DataFrame, rules: list[rl.Rule], seed: int = 42,
 
 
 def encode_decided(decided: DataFrame) -> DataFrame:
+    """Decided candidates to routed records ``topic, key, value``."""
     return decided.select(F.col("topic"), F.col("tx_id").alias("key"),
                           decided_value().alias("value"))
 

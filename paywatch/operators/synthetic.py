@@ -73,6 +73,7 @@ def uuid_like(seed: int, label: str, index: Column) -> Column:
 
 
 def client_id(seed: int, client: Column) -> Column:
+    """UUID-shaped id of a generated client."""
     return uuid_like(seed, "client", client)
 
 
@@ -92,6 +93,7 @@ def account_no(client: Column, j: Column) -> Column:
 
 
 def card_no(account: Column, m: Column) -> Column:
+    """Global card index: three slots per account."""
     return account * 3 + m
 
 
@@ -102,6 +104,7 @@ def iban(seed: int, account: Column) -> Column:
 
 
 def issuer(seed: int, card: Column) -> Column:
+    """``V`` or ``M`` with probability 1/2 each."""
     return F.when(uniform(seed, "issuer", card) < 0.5, F.lit("V")).otherwise(F.lit("M"))
 
 

@@ -23,6 +23,7 @@ _CANDIDATES = f"(SELECT * FROM {_PAIRS} p WHERE reason IS NULL)"
 
 
 def demo_score_sql(seed: int = 42) -> str:
+    """The demo score as a DuckDB expression over ``tx_id``, ``age`` and ``gender``."""
     h = f"('0x' || substr(md5('{seed}|score|' || tx_id), 1, 8))::BIGINT"
     top = "(60 + age::BIGINT + CASE WHEN gender = 'M' THEN 5 ELSE 10 END)"
     m = f"(({top} - 35) * 100 + 1)"

@@ -68,10 +68,12 @@ def java_double(x: str) -> str:
 
 
 def fmt_ts(x: str, pattern: str) -> str:
+    """A timestamp as text, formatted in UTC."""
     return f"strftime(timezone('UTC', {x}), '{pattern}')"
 
 
 def utc_day(x: str) -> str:
+    """The UTC calendar date of a timestamp."""
     return f"CAST(timezone('UTC', {x}) AS DATE)"
 
 
@@ -84,5 +86,6 @@ def latest(table_sql: str, key: str, desc: bool = True) -> str:
 
 
 def current_flags() -> str:
+    """Current flag per IBAN, as the screening jobs define it."""
     return (f"(SELECT iban, blacklisted, \"partition\" AS last_partition, \"offset\" AS last_offset, "
             f"n_rows AS updates FROM {latest(decoded('blacklist_feed'), 'iban')} l WHERE rn = 1)")

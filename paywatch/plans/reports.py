@@ -37,10 +37,12 @@ def first_deliveries(df: DataFrame, fields: list[str]) -> DataFrame:
 
 
 def clean_card_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First deliveries of card transactions that decode cleanly."""
     return first_deliveries(decoded(spark, source_dir, CARD_TX), TX_FIELDS)
 
 
 def clean_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First deliveries of transfers that decode cleanly."""
     return first_deliveries(decoded(spark, source_dir, TRANSFER), TRANSFER_FIELDS)
 
 

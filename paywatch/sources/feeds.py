@@ -36,6 +36,7 @@ NAME_LISTS = T.StructType([
 
 
 def table_path(source_dir: str, table: str) -> str:
+    """Path of one table's Parquet dump inside a source folder."""
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
@@ -81,10 +82,12 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def read_decision_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The decision table with its fixed schema."""
     return spark.read.schema(DECISION_RULES).parquet(table_path(source_dir, "decision_rules"))
 
 
 def read_name_lists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The given-name and surname word lists with their fixed schema."""
     return spark.read.schema(NAME_LISTS).parquet(table_path(source_dir, "name_lists"))
 
 
