@@ -97,3 +97,21 @@ def test_jobs_give_the_same_rows_on_the_hot_key_path(spark, module, name, sf_sma
         return sorted(str(tuple(float(f"{v:.12g}") if isinstance(v, float) and v == v else v
                                 for v in r)) for r in rows)
     assert canon(plain) == canon(split)
+
+
+def test_large_lookup_plans_broadcast_for_hot_rows_only(spark, skewed):
+    facts, lookup = skewed
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        plan = lookup_join(facts, lookup, "k", "lk", min_bytes=0)._jdf.queryExecution() \
+            .executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
