@@ -42,7 +42,7 @@ def _with_repeated_words(measured: DataFrame) -> DataFrame:
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """Counts what the document rules look at: doc_id, source and five totals.
+    """Counts what the document rules look at: five totals besides doc_id, source and the text's hash.
 
     Words are separated by ASCII white space. `word_chars` counts the code points in them,
     `n_symbols` the characters that markup and tables leave behind, `n_dup_lines` the lines with a
@@ -53,13 +53,13 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(BLANKS + " ")) != "")
     return _with_repeated_words(
         docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
+        .withColumn("text_key", F.xxhash64("text"))
         .withColumn("words", F.array_remove(F.split(spaced, " "), ""))
         .withColumn("lines", lines)
-        .select("doc_id", "source", F.size("words").cast("long").alias("n_words"),
-                    F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-                    (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long")
-                    .alias("n_symbols"),
-                    (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "words"))
+        .select("doc_id", "source", "text_key", F.size("words").cast("long").alias("n_words"),
+                F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+                (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+                (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "words"))
 
 
 def host_verdicts(judged: DataFrame, max_failure: float = MAX_HOST_FAILURE) -> DataFrame:
@@ -94,7 +94,8 @@ def judge_documents(spark: SparkSession, docs: DataFrame, min_words: int = MIN_W
     `base_failed` marks texts that are too short or repeat themselves. For the host's rate a text
     also counts as failed with many symbols or repeated lines. `kept` is false for a failed text and
     for all documents of a rejected host. Repeated rows are judged alike; a document without a
-    source is judged by its text alone; an empty table gives no rows.
+    source is judged by its text alone; an empty table gives no rows. `text_key`, a hash of the text,
+    tells rows with equal ids apart.
     """
     checkpoint_root(spark)
     measured = measure_documents(docs).withColumn(
@@ -108,7 +109,7 @@ def judge_documents(spark: SparkSession, docs: DataFrame, min_words: int = MIN_W
     return (measured.join(verdicts, "source", "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", (~F.col("base_failed") & ~rejected).alias("kept"),
-                    "host_failure", rejected.alias("host_rejected")))
+                    "host_failure", rejected.alias("host_rejected"), "text_key"))
 
 
 def judged_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -109,14 +109,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] =
     """Mixes the documents' sources; returns how many words of each document the mix takes.
 
     One row per input row: doc_id, source, size, source_size, target and taken, all in words, with
-    repeats counted in `taken`. The target of a source is met to half a block. The order of a
+    repeats counted in `taken`, and row_key, a hash of doc_id and text. The target of a source is met to half a block. The order of a
     source's documents depends on `seed` and the rows alone, so reruns agree. Texts without words
     take no part. Rows without a source form a source of their own.
     """
     checkpoint_root(spark)
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     sized = docs.select("doc_id", "source", key.alias("key"), word_count().alias("size"),
-                        F.xxhash64(F.lit(seed), "doc_id", "text").alias("place")).checkpoint()
+                        F.xxhash64("doc_id", "text").alias("row_key")).withColumn(
+        "place", F.xxhash64(F.lit(seed), "row_key")).checkpoint()
     totals = sized.groupBy("key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"),
                                       F.count("*").alias("n_docs"))
     sources = source_targets(totals, weights, max_repeats, block_words).withColumn(
@@ -138,7 +139,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] =
              .agg(F.sum(F.col("words") * F.col("uses")).alias("taken")))
     return (placed.join(taken, "row", "left")
             .select("doc_id", "source", "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "row_key"))
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

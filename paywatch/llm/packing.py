@@ -148,7 +148,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, pad:
     return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text").mapInArrow(run, SCHEMA)
 
 
-def packed_documents(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
+def default_tokenizer() -> str:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents as packed matrices of token ids."""
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack_documents(spark.read.parquet(f"{source_dir}/documents.parquet"), tokenizer)
+    return pack_documents(spark.read.parquet(f"{source_dir}/documents.parquet"), default_tokenizer())

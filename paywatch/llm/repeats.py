@@ -81,10 +81,8 @@ def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def stretches(values: np.ndarray, firsts: np.ndarray, length: int, short: int) -> dict[str, np.ndarray]:
     """Groups all passages by their least short run; `start` and `count` are those of the passages."""
     documents = np.flatnonzero(np.diff(firsts) >= length)
-    counts = np.diff(firsts)[documents] - length + 1
-    row, place = spread(counts)
     none = np.zeros(0, np.int64)
-    if not len(row):
+    if not len(documents):
         return {"start": none, "count": none, "document": none, "run": none.astype(np.uint64),
                 "name": none.astype(np.uint64)}
     hashed = _range_hashes(values)
@@ -97,15 +95,16 @@ def stretches(values: np.ndarray, firsts: np.ndarray, length: int, short: int) -
         width *= 2
     if width < want:
         least = np.minimum(least[:width - want], least[want - width:])
-    passage = firsts[documents][row] + place
-    anchor = (least[passage] & low).astype(np.int64)
-    new = np.append(True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]))
-    begin = np.flatnonzero(new)
-    start, count = passage[begin], np.diff(np.append(begin, len(passage)))
-    anchor = anchor[begin]
+    begins, ends = firsts[documents], firsts[documents + 1] - length + 1
+    start = np.unique(np.concatenate([np.flatnonzero(least[1:] != least[:-1]) + 1, begins, ends]))
+    count = np.diff(np.append(start, len(least)))
+    document = np.searchsorted(begins, start, "right") - 1
+    inside = (document >= 0) & (start < ends[document])
+    start, count, document = start[inside], count[inside], document[inside]
+    anchor = (least[start] & low).astype(np.int64)
     run = hashed(anchor, anchor + short)
     name = mix(hashed(start, start + count + length - 1) ^ mix(count.astype(np.uint64)) + run)
-    return {"start": start, "count": count, "document": documents[row[begin]], "run": run, "name": name}
+    return {"start": start, "count": count, "document": documents[document], "run": run, "name": name}
 
 
 def _pack(rows: list[dict]) -> pa.Table:
@@ -125,10 +124,9 @@ def _split(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _located(table: pa.Table, passages: Passages) -> Iterator[tuple]:
-    """The stretches of a block, with the documents' ids and the starts within them."""
-    text = table["text"].combine_chunks()
-    text = text.chunk(0) if isinstance(text, pa.ChunkedArray) else text
+    """The stretches of a block in the order of `_ordered`, with ids and places in the documents."""
     ids = table["doc_id"].fill_null(LAST_ID).to_numpy()
+    text = pa.concat_arrays(table["text"].cast(pa.large_string()).chunks)
     for first, symbols, values, firsts, rest in passages.read(text):
         found = stretches(values, firsts, passages.length, passages.short)
         found["id"] = ids[first + found["document"]]
@@ -136,24 +134,28 @@ def _located(table: pa.Table, passages: Passages) -> Iterator[tuple]:
         yield first, symbols, firsts, found, rest
 
 
-def _earliest(name: np.ndarray, ids: np.ndarray, place: np.ndarray, same_document: bool):
-    """For each distinct name the index of its first place, and whether it has others."""
-    order = np.lexsort((place, ids, name))
-    new = np.append(True, name[order][1:] != name[order][:-1])[:len(order)]
-    begin = np.flatnonzero(new)
-    last = np.append(begin[1:], len(order))[:len(begin)] - 1
-    several = last > begin if same_document else ids[order[last]] != ids[order[begin]]
-    return order[begin], several
+def _ordered(table: pa.Table) -> pa.Table:
+    return table.take(pa.array(np.argsort(table["doc_id"].fill_null(LAST_ID).to_numpy(), kind="stable")))
+
+
+def _earliest(name: np.ndarray, ids: np.ndarray, same_document: bool) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct name its first row, and whether it has others; rows are in corpus order."""
+    if not len(name):
+        return np.zeros(0, np.int64), np.zeros(0, bool)
+    order = np.argsort(name)
+    begin = np.flatnonzero(np.append(True, name[order][1:] != name[order][:-1]))
+    first, last = np.minimum.reduceat(order, begin), np.maximum.reduceat(order, begin)
+    return first, last > first if same_document else ids[last] != ids[first]
 
 
 def _names(passages: Passages, buckets: int):
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        parts = [f for _, _, _, f, _ in _located(table, passages)]
-        found = {k: np.concatenate([p[k] for p in parts]) for k in ("run", "name", "id", "place")} if parts else None
+        parts = [f for _, _, _, f, _ in _located(_ordered(table), passages)]
+        found = {k: np.concatenate([p[k] for p in parts]) for k in ("run", "name", "id")} if parts else None
         if not parts or not len(found["run"]):
             return pa.table({f: pa.array([], pa.int64() if f in ("bucket", "block") else pa.binary())
                              for f in ("bucket", "block", "runs", "stretches", "several")})
-        first, several = _earliest(found["name"], found["id"], found["place"], passages.same_document)
+        first, several = _earliest(found["name"], found["id"], passages.same_document)
         run, name = found["run"][first], found["name"][first]
         bucket = (run >> np.uint64(32)) % np.uint64(buckets)
         return _pack([{"bucket": b, "block": key[0].as_py(), "runs": run[at].astype(np.uint32),
@@ -184,7 +186,7 @@ def _send(passages: Passages, buckets: int):
         order = np.argsort(names)
         names, sender = names[order], sender[order]
         parts, texts = [], []
-        for _, symbols, _, found, _ in _located(table, passages) if len(names) else ():
+        for _, symbols, _, found, _ in _located(_ordered(table), passages) if len(names) else ():
             at = np.minimum(np.searchsorted(names, found["name"]), len(names) - 1)
             keep = np.flatnonzero(names[at] == found["name"])
             found = {k: v[keep] for k, v in found.items()} | {"sender": sender[at[keep]]}
@@ -199,7 +201,7 @@ def _send(passages: Passages, buckets: int):
                              for f in ("bucket", "block", "stretches", "docs", "starts", "several", "senders",
                                        "sizes", "text")})
         found = {k: np.concatenate([p[k] for p in parts]) for k in parts[0]}
-        first, several = _earliest(found["name"], found["id"], found["place"], passages.same_document)
+        first, several = _earliest(found["name"], found["id"], passages.same_document)
         held = found["text"] >= 0
         text_of = dict(zip(found["name"][held].tolist(), found["text"][held].tolist()))
         bucket = ((found["run"][first] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
@@ -226,7 +228,8 @@ def _compare(passages: Passages, kind: type):
         begins = np.cumsum(lengths) - lengths
         senders = np.concatenate([np.frombuffer(x.as_py(), np.int64) + b for x, b in zip(table["senders"], begins)])
 
-        first, _ = _earliest(names, docs, starts, True)
+        order = np.lexsort((starts, docs))
+        first = order[_earliest(names[order], docs[order], True)[0]]
         distinct = names[first]
         sent = np.argsort(names[senders])
         owner, offset = spread(sizes[sent] - passages.length + 1)

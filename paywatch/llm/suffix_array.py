@@ -28,21 +28,22 @@ def _lanes(text: np.ndarray, beyond: int) -> np.ndarray:
 
 
 def _sort_directly(lanes: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
-    """Sorts suffixes by their first `depth` bytes, eight at a time, going on with ties only."""
+    """Sorts suffixes by their first `depth` bytes, some bytes at a time, going on with ties only."""
     out = suffixes.copy()
-    slots, group = np.arange(len(out)), np.zeros(len(out), np.int64)
-    for at in range(0, depth, 8):
+    slots, group, at = np.arange(len(out)), np.zeros(len(out), np.uint64), 0
+    while at < depth and len(slots):
+        taken = 8 - (int(group[-1]).bit_length() + 7) // 8
         part = out[slots]
         key = lanes[part + at].astype(np.uint64)
-        order = np.lexsort((key, group)) if at else np.argsort(key, kind="stable")
+        if taken < 8:
+            key = (key >> np.uint64(64 - 8 * taken)) | (group << np.uint64(8 * taken))
+        order = np.argsort(key)
         out[slots] = part[order]
-        key, group = key[order], group[order]
-        new = np.append(True, (key[1:] != key[:-1]) | (group[1:] != group[:-1]))[:len(key)]
-        group = np.cumsum(new) - 1
-        tied = np.bincount(group)[group] > 1 if len(group) else new
-        slots, group = slots[tied], group[tied]
-        if not len(slots):
-            break
+        key = key[order]
+        new = np.append(True, key[1:] != key[:-1])
+        tied = ~(new & np.append(new[1:], True))
+        group = (np.cumsum(new[tied]) - 1).astype(np.uint64)
+        slots, at = slots[tied], at + taken
     return out
 
 
