@@ -16,7 +16,7 @@ DOUBLE_PATTERN = r"^\s*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0
 # An optional sign and digits, with surrounding blanks.
 INT_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 # Wire date-time: exactly yyyy-MM-dd HH:mm.
-MINUTE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
+MINUTE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 
 
 def split_fields(text: Column) -> Column:

@@ -5,19 +5,21 @@ Pairing is an inner equi-join on the exact client id text. Every client record
 counts, so a client sent twice doubles its transactions; callers who want one
 record per client reduce the clients first (``latest_per_key``). The client
 side grows with the client base and is joined by sort-merge unless adaptive
-execution measures it small; the hot client's records are broadcast to its
-transactions instead (``skew.lookup_join``).
+execution measures it small; the hot client's transactions are then split
+between tasks (``skew.lookup_join``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paywatch.functions import formatting as fmt
 from paywatch.operators import rules as rl
-from paywatch.operators.scoring import demo_score_column
+from paywatch.operators.scoring import demo_score
 from paywatch.operators.skew import lookup_join
 from paywatch.sources.layouts import CARD_TX, CARD_TX_INVALID_TOPIC, CARD_TX_VALID_TOPIC, CLIENT
 
@@ -80,12 +82,19 @@ def decided_value() -> Column:
     return fmt.join_fields(*parts)
 
 
+Scorer = Callable[[DataFrame], DataFrame]
+
+
 def decide(candidates: DataFrame, rules: list[rl.Rule], seed: int = 42,
-           valid: str = CARD_TX_VALID_TOPIC, invalid: str = CARD_TX_INVALID_TOPIC) -> DataFrame:
+           valid: str = CARD_TX_VALID_TOPIC, invalid: str = CARD_TX_INVALID_TOPIC,
+           scorer: Scorer | None = None) -> DataFrame:
     """Score, apply accepted rules and keep ``default_topic``, ``topic``,
-    ``rule_message`` and ``matched`` next to the candidate columns."""
-    scored = candidates.select(*PAIR_COLUMNS, demo_score_column(seed).alias("score"),
-                               default_topic(valid, invalid).alias("default_topic"))
+    ``rule_message`` and ``matched`` next to the candidate columns.
+
+    ``scorer`` adds the ``score`` that rules see, such as a user's model through
+    ``scoring.score_with``; the default is the demo score of ``seed``."""
+    scored = (scorer or (lambda df: demo_score(df, seed)))(candidates.select(*PAIR_COLUMNS)).select(
+        *PAIR_COLUMNS, "score", default_topic(valid, invalid).alias("default_topic"))
     return rl.apply_rules(scored.withColumn("topic", F.col("default_topic")), rules)
 
 
@@ -104,17 +113,20 @@ def fail_on_rejects(pairs: DataFrame) -> DataFrame:
 
 
 def decide_cards(card_tx: DataFrame, clients: DataFrame, rules: list[rl.Rule],
-                 seed: int = 42, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+                 seed: int = 42, strict: bool = False, valid: str = CARD_TX_VALID_TOPIC,
+                 invalid: str = CARD_TX_INVALID_TOPIC,
+                 scorer: Scorer | None = None) -> tuple[DataFrame, DataFrame]:
     """(routed ``topic, key, value`` rows, rejected pairs) for decoded inputs.
 
     By default undecidable pairs are diverted to the rejects; with ``strict``
-    the query fails instead, as a job that must not skip records would.
+    the query fails instead, as a job that must not skip records would. Topics
+    and ``scorer`` are those of ``decide``.
     """
     pairs = pair_with_clients(card_tx, clients)
     if strict:
         pairs = fail_on_rejects(pairs)
     candidates, rejects = split_candidates(pairs)
-    return encode_decided(decide(candidates, rules, seed)), rejects
+    return encode_decided(decide(candidates, rules, seed, valid, invalid, scorer)), rejects
 
 
 def reject_rows(rejects: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ available separately so nothing disappears silently.
 Join strategy: the current-flag table has one row per IBAN and grows with the
 number of accounts, so it is never broadcast whole by fiat. Adaptive execution
 broadcasts it when its measured size is under the broadcast threshold and
-otherwise runs a sort-merge join. Hot payee IBANs are found first and their
-few flag rows broadcast, so their transfers never crowd one task
+otherwise runs a sort-merge join, which splits the transfers of a hot payee
 (``skew.lookup_join``).
 """
 
@@ -52,10 +51,10 @@ def attach_flag(transfers: DataFrame, flags: DataFrame, party: str = "creditor_i
                 how: str = "inner") -> DataFrame:
     """Join of transfers to the current flag of ``party``; adds ``blacklisted``.
 
-    Hot parties (the large payee) join a broadcast of their flags; see ``skew``.
+    The transfers of hot parties (the large payee) are split; see ``skew``.
     """
     lookup = flags.select(F.col("iban").alias("__iban"), "blacklisted")
-    return lookup_join(transfers, lookup, party, "__iban", how, unique_lookup=True).drop("__iban")
+    return lookup_join(transfers, lookup, party, "__iban", how, derived=True).drop("__iban")
 
 
 def route_column(flag: Column, valid: str = TRANSFER_VALID_TOPIC,
@@ -96,7 +95,7 @@ def unmatched_transfers(transfers: DataFrame, updates: DataFrame,
                         party: str = "creditor_iban") -> DataFrame:
     """Transfers whose ``party`` is NULL or never listed with any flag."""
     listed = updates.select(F.col("iban").alias("__iban")).distinct()
-    return lookup_join(transfers, listed, party, "__iban", "left_anti", unique_lookup=True)
+    return lookup_join(transfers, listed, party, "__iban", "left_anti", derived=True)
 
 
 def flag_intervals(updates: DataFrame) -> DataFrame:
@@ -127,8 +126,8 @@ def screen_transfers_as_of(transfers: DataFrame, updates: DataFrame,
 
     An equi-join on the IBAN plus a range condition on the interval table: each
     transfer meets the few intervals of its IBAN and keeps the one covering its
-    broker time. No window runs over transfers, and a hot payee's transfers
-    meet a broadcast of its intervals rather than one crowded task.
+    broker time. No window runs over transfers, and a hot payee's transfers are
+    split between tasks.
     """
     intervals = flag_intervals(updates).withColumnRenamed("iban", "__iban")
 
@@ -136,5 +135,5 @@ def screen_transfers_as_of(transfers: DataFrame, updates: DataFrame,
         return ((t["broker_time"] >= i["valid_from"])
                 & (i["valid_to"].isNull() | (t["broker_time"] < i["valid_to"])))
 
-    flagged = lookup_join(transfers, intervals, party, "__iban", "inner", extra=covers)
+    flagged = lookup_join(transfers, intervals, party, "__iban", "inner", extra=covers, derived=True)
     return encode_screened(flagged, valid, invalid)

@@ -1,24 +1,10 @@
-"""Joins that stay balanced when one key carries a large share of the rows.
+"""Joins of fact tables with lookups, with hot keys in mind.
 
-One payee account receives about a tenth of all transfers, one client makes
-about 5 % of card transactions, and any key may grow to a third of a table. In
-a sort-merge join every row of a key lands in one task. Adaptive execution can
-split a skewed partition only when both join inputs come straight from a
-shuffle, and even then every split re-reads the other side's whole partition.
-
-``lookup_join`` instead routes hot keys around the shuffle:
-
-1. Heavy hitters of the fact-side key are found in one pass with Spark's
-   frequent-items sketch (``freqItems``): bounded counters per task, and
-   false positives are harmless because they only change which path a key
-   takes, never the result.
-2. Lookup rows of the hot keys are broadcast, after their number is checked
-   against a bound, and the hot fact rows join them without a shuffle.
-3. All other rows take the ordinary shuffle join (which adaptive execution
-   may still turn into a broadcast when the lookup side is measured small).
-
-The two parts are disjoint on the fact side, so their union is exactly the
-join, for inner, left outer, left semi and left anti joins.
+One payee or client can own a large share of all facts, and so can a missing key.
+Adaptive execution splits such a partition on its own, but only where both sides
+reach the join through a plain shuffle. A lookup that comes straight from an
+aggregation, ``distinct`` or window does not, so it is stored first. The facts
+are then read once, whatever their keys.
 """
 
 from __future__ import annotations
@@ -26,94 +12,22 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# A key holding at least this share of the fact rows takes the broadcast path.
-HOT_KEY_SHARE = 0.001
-# Most lookup rows ever broadcast for the hot keys.
-MAX_HOT_LOOKUP_ROWS = 100_000
-
-SUPPORTED = ("inner", "left", "left_outer", "left_semi", "leftsemi", "left_anti", "leftanti")
-
-_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
-          "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
-
-
-def _bytes(text: str) -> int:
-    t = text.strip().lower()
-    num = t.rstrip("abcdefghijklmnopqrstuvwxyz")
-    return int(float(num) * _UNITS.get(t[len(num):] or "b", 1))
-
-
-def skew_threshold(spark) -> int:
-    """Partition size from which Spark itself treats a partition as skewed."""
-    return _bytes(spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
-                                 "256MB"))
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a frame (file sizes for scans); large if unknown."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 1 << 62
-
-
-def hot_keys(facts: DataFrame, key: str | Column, share: float = HOT_KEY_SHARE) -> list:
-    """Keys that may hold at least ``share`` of the rows (a superset; at most 1/share keys)."""
-    col = F.col(key) if isinstance(key, str) else key
-    probe = facts.select(col.alias("__k")).where(F.col("__k").isNotNull())
-    found = probe.stat.freqItems(["__k"], support=max(share, 1e-4)).first()
-    return sorted(set(found[0])) if found and found[0] else []
-
-
-def _condition(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,
-               extra: Extra | None) -> Column:
-    cond = facts[fact_key] == lookup[lookup_key]
-    return cond if extra is None else cond & extra(facts, lookup)
 
+from paywatch.session import checkpoint_root
 
 Extra = Callable[[DataFrame, DataFrame], Column]
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,
-                how: str = "inner", keys: list | None = None, share: float = HOT_KEY_SHARE,
-                extra: Extra | None = None, unique_lookup: bool = False,
-                min_bytes: int | None = None) -> DataFrame:
-    """``facts.join(lookup, facts[fact_key] == lookup[lookup_key] [and extra], how)``
-    with hot keys joined by broadcast.
+                how: str = "inner", extra: Extra | None = None, derived: bool = False) -> DataFrame:
+    """``facts.join(lookup, facts[fact_key] == lookup[lookup_key] [and extra], how)``.
 
-    ``keys`` gives known hot keys and skips detection; ``extra`` adds a further
-    condition built from the two frames; ``unique_lookup`` states that the
-    lookup has one row per key, which bounds the broadcast by the number of hot
-    keys without counting. Detection runs only when the fact side may exceed
-    ``min_bytes`` (default: Spark's skewed-partition threshold), since no key
-    of a smaller input can make a skewed partition.
+    ``derived`` marks a lookup that an aggregation or window computes; it is
+    stored in the checkpoint folder before the join. ``extra`` adds a further
+    condition built from the two frames.
     """
-    if how not in SUPPORTED:
-        raise ValueError(f"unsupported join type {how}")
-    plain = facts.join
-    if facts.isStreaming or lookup.isStreaming:
-        # A streaming join keeps its rows in the state store, keyed by the join key.
-        return plain(lookup, _condition(facts, lookup, fact_key, lookup_key, extra), how)
-    if keys is None:
-        limit = skew_threshold(facts.sparkSession) if min_bytes is None else min_bytes
-        small = estimated_bytes(facts) < limit
-        hot = [] if small else hot_keys(facts, fact_key, share)
-    else:
-        hot = list(keys)
-    if not hot:
-        return plain(lookup, _condition(facts, lookup, fact_key, lookup_key, extra), how)
-    hot_lookup = lookup.where(F.col(lookup_key).isin(hot))
-    if not unique_lookup and hot_lookup.count() > MAX_HOT_LOOKUP_ROWS:
-        # Too many lookup rows behind the hot keys to broadcast: plain shuffle join.
-        return facts.join(lookup, _condition(facts, lookup, fact_key, lookup_key, extra), how)
-    is_hot = F.col(fact_key).isin(hot)
-    hot_facts = facts.where(is_hot)
-    cold_facts = facts.where(F.coalesce(~is_hot, F.lit(True)))
-    cold_lookup = lookup.where(~F.col(lookup_key).isin(hot))
-    hot_part = hot_facts.join(
-        F.broadcast(hot_lookup), _condition(hot_facts, hot_lookup, fact_key, lookup_key, extra), how)
-    cold_part = cold_facts.join(
-        cold_lookup, _condition(cold_facts, cold_lookup, fact_key, lookup_key, extra), how)
-    return hot_part.unionByName(cold_part)
+    if derived and not lookup.isStreaming:
+        checkpoint_root(lookup.sparkSession)
+        lookup = lookup.checkpoint()
+    condition = facts[fact_key] == lookup[lookup_key]
+    return facts.join(lookup, condition if extra is None else condition & extra(facts, lookup), how)

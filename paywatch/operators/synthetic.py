@@ -26,8 +26,6 @@ from pyspark.sql.window import Window
 from paywatch.session import ship_package
 
 TWO_53 = float(2 ** 53)
-# Largest word-list table that is broadcast to every task.
-MAX_WORD_LIST_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -121,9 +119,6 @@ def _nfc(entries: pd.Series) -> pd.Series:
 def word_lists(names: DataFrame) -> DataFrame:
     """Trimmed, composed, non-empty distinct entries numbered per gender and list."""
     ship_package(names.sparkSession)
-    n = names.count()
-    if n > MAX_WORD_LIST_ROWS:
-        raise ValueError(f"word lists have {n} rows; at most {MAX_WORD_LIST_ROWS} are supported")
     clean = (names.select(F.pandas_udf(_nfc, "string")(F.col("entry")).alias("entry"),
                           "gender", "list_name")
              .where(F.col("entry") != "").distinct())
@@ -139,7 +134,7 @@ def generate_clients(spark: SparkSession, names: DataFrame, pop: Population,
                      num_partitions: int | None = None) -> DataFrame:
     """``pop.n_clients`` clients with names drawn from the word lists by gender."""
     seed = pop.seed
-    words = F.broadcast(word_lists(names))
+    words = word_lists(names)
     base = spark.range(0, pop.n_clients, numPartitions=num_partitions).select(
         F.col("id").alias("client"))
     c = F.col("client")

@@ -62,7 +62,7 @@ def card_unmatched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Card transactions that never meet a client record and are never decided."""
     tx = _card_tx(spark, source_dir)
     ids = _clients(spark, source_dir).select(F.col("client_id").alias("__cid")).distinct()
-    return (lookup_join(tx, ids, "client_id", "__cid", "left_anti", unique_lookup=True)
+    return (lookup_join(tx, ids, "client_id", "__cid", "left_anti", derived=True)
             .select("tx_id", "client_id", "card_number", "partition", "offset", "broker_time"))
 
 
@@ -119,26 +119,29 @@ def decided_cards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _decide_and_write(card_tx: DataFrame, clients: DataFrame, rules: list[rl.Rule],
-                      out: str) -> DataFrame:
+                      out: str, **decision) -> DataFrame:
     """Routed records to ``out/topics`` (one folder per topic), rejected pairs to
     ``out/rejects``. The pairing is computed once and kept for both writes."""
     pairs = cd.pair_with_clients(card_tx, clients).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         candidates, rejects = cd.split_candidates(pairs)
-        write_routed(cd.encode_decided(cd.decide(candidates, rules, SEED)), f"{out}/topics")
+        write_routed(cd.encode_decided(cd.decide(candidates, rules, SEED, **decision)), f"{out}/topics")
         write_table(cd.reject_rows(rejects), f"{out}/rejects")
     finally:
         pairs.unpersist()
     return read_routed(card_tx.sparkSession, f"{out}/topics").select("topic", "key", "value")
 
 
-def card_decisioning(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def card_decisioning(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                     **decision) -> DataFrame:
     """Decide every card transaction with each record of its client and write the
     routed records to their topics and the rejected pairs to a rejects table;
-    returns the routed records as written."""
+    returns the routed records as written. ``decision`` takes the topics and the
+    scorer of ``operators.cards.decide``."""
     rules, _ = accepted_rules(spark, source_dir)
     out = out_dir or new_work_dir(spark, "card-decisioning")
-    return _decide_and_write(_card_tx(spark, source_dir), _clients(spark, source_dir), rules, out)
+    return _decide_and_write(_card_tx(spark, source_dir), _clients(spark, source_dir), rules, out,
+                             **decision)
 
 
 def card_routing_default(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,7 +152,7 @@ def card_routing_default(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def card_decisioning_current_client(spark: SparkSession, source_dir: str,
-                                    out_dir: str | None = None) -> DataFrame:
+                                    out_dir: str | None = None, **decision) -> DataFrame:
     """Decisioning against each client's current record only: no duplicates, no re-emits.
 
     The client records are upserted by client id into a current-client table
@@ -162,7 +165,7 @@ def card_decisioning_current_client(spark: SparkSession, source_dir: str,
     merge_latest_into(spark, table, _clients(spark, source_dir), ["client_id"],
                       cd.CLIENT_ATTRIBUTES)
     current = spark.read.parquet(table)
-    return _decide_and_write(_card_tx(spark, source_dir), current, rules, out)
+    return _decide_and_write(_card_tx(spark, source_dir), current, rules, out, **decision)
 
 
 def decision_route_summary(spark: SparkSession, source_dir: str) -> DataFrame:

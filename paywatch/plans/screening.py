@@ -75,7 +75,7 @@ def _routed(transfers: DataFrame, updates: DataFrame) -> DataFrame:
     """Every transfer row with its outcome: valid topic, invalid topic or unmatched."""
     flags = (scr.current_flags(updates, with_counts=False)
              .select(F.col("iban").alias("__iban"), "blacklisted", F.lit(True).alias("__listed")))
-    joined = lookup_join(transfers, flags, "creditor_iban", "__iban", "left", unique_lookup=True)
+    joined = lookup_join(transfers, flags, "creditor_iban", "__iban", "left", derived=True)
     route = (F.when(F.col("__listed").isNull(), F.lit(UNMATCHED_ROUTE))
              .otherwise(scr.route_column(F.col("blacklisted"))))
     return joined.withColumn("route", route)
@@ -113,8 +113,8 @@ def debtor_blacklisted_transfers(spark: SparkSession, source_dir: str) -> DataFr
     clean = flags.where(F.col("blacklisted") == "N").select(F.col("iban").alias("__c"))
     listed = flags.where(F.col("blacklisted") == "Y").select(F.col("iban").alias("__d"))
     t = transfers.select("tx_id", "creditor_iban", "debtor_iban", "amount", "transaction_date")
-    passed = lookup_join(t, clean, "creditor_iban", "__c", "left_semi", unique_lookup=True)
-    return lookup_join(passed, listed, "debtor_iban", "__d", "left_semi", unique_lookup=True)
+    passed = lookup_join(t, clean, "creditor_iban", "__c", "left_semi", derived=True)
+    return lookup_join(passed, listed, "debtor_iban", "__d", "left_semi", derived=True)
 
 
 def top_invalid_creditors(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
@@ -190,7 +190,7 @@ def blacklist_exposure_hops(spark: SparkSession, source_dir: str, k: int = 2) ->
     levels = []
     for hop in range(1, k + 1):
         step = lookup_join(links, frontier.select(F.col("node").alias("__src")), "src", "__src",
-                           unique_lookup=True)
+                           derived=True)
         if hop == 1:
             nxt = step.groupBy(F.col("dst").alias("node")).agg(
                 F.count(F.lit(1)).alias("seeds_adjacent"))
@@ -250,7 +250,7 @@ def transfer_screening_both_parties(spark: SparkSession, source_dir: str) -> Dat
     flags = scr.current_flags(updates, with_counts=False)
     cred = scr.attach_flag(transfers, flags, "creditor_iban")
     deb = flags.select(F.col("iban").alias("__d"), F.col("blacklisted").alias("debtor_flag"))
-    both = lookup_join(cred, deb, "debtor_iban", "__d", "left", unique_lookup=True)
+    both = lookup_join(cred, deb, "debtor_iban", "__d", "left", derived=True)
     creditor_bad = ~F.col("blacklisted").eqNullSafe(F.lit("N"))
     debtor_bad = F.col("__d").isNotNull() & ~F.col("debtor_flag").eqNullSafe(F.lit("N"))
     failed = (F.when(creditor_bad & debtor_bad, F.lit(BOTH_FAILED))

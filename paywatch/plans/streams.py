@@ -63,11 +63,11 @@ def blacklist_materialize_stream(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def transfer_screening_stream(spark: SparkSession, source_dir: str,
-                              console: bool = False) -> DataFrame:
+                              console: bool = True) -> DataFrame:
     """Continuous screening: blacklist backlog first, then transfers batch by batch.
 
-    Each batch is computed once and written to the topic sink and, with
-    ``console``, printed as well.
+    Each batch is computed once and written to the topic sink and, unless
+    ``console`` is off, shown on the console.
     """
     apply_job_settings(spark)
     work = new_work_dir(spark, "transfer-stream")
@@ -81,7 +81,7 @@ def transfer_screening_stream(spark: SparkSession, source_dir: str,
 
 
 def card_decisioning_stream(spark: SparkSession, source_dir: str,
-                            console: bool = False) -> DataFrame:
+                            console: bool = True) -> DataFrame:
     """Continuous decisioning: card transactions and clients joined as two streams.
 
     The decision table is loaded and validated once, before the query starts;

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -82,18 +83,23 @@ def kafka_sink(bootstrap_servers: str):
 
 
 def write_console(df: DataFrame) -> None:
-    """Print routed records untruncated on the driver, one partition at a time.
+    """Show the first routed records on the console, untruncated."""
+    (df.select("topic", "key", "value").write.format("console").option("truncate", "false")
+     .mode("append").save())
 
-    ``toLocalIterator`` pulls a single partition into the driver at once, so the
-    output never has to fit in driver memory. Opt-in: records carry card numbers.
-    """
-    for row in df.select("topic", "key", "value").toLocalIterator():
-        print(f"{row.topic} | {row.key} | {row.value}")
+
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table at a path, or None if there is none yet; other errors are raised."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Everything written by ``write_batch`` under ``path`` (empty when nothing yet)."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    stored = read_if_exists(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored

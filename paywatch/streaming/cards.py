@@ -37,20 +37,25 @@ def routed_sink(path: str) -> BatchSink:
 
 
 class DecideBatch:
-    """The ``foreachBatch`` body: decide joined pairs, write rejects, fan out routed rows."""
+    """The ``foreachBatch`` body: decide joined pairs, write rejects, fan out routed rows.
+
+    ``decision`` takes the topics and the scorer of ``operators.cards.decide``.
+    """
 
     def __init__(self, rules: list[Rule], sinks: Sequence[BatchSink], rejects_path: str | None,
-                 seed: int = 42):
+                 seed: int = 42, **decision):
         self.rules = rules
         self.sinks = list(sinks)
         self.rejects_path = rejects_path
         self.seed = seed
+        self.decision = decision
 
     def __call__(self, pairs: DataFrame, batch_id: int) -> None:
         pairs = pairs.persist()
         try:
             candidates, rejects = cd.split_candidates(pairs)
-            routed = cd.encode_decided(cd.decide(candidates, self.rules, self.seed)).persist()
+            routed = cd.encode_decided(cd.decide(
+                candidates, self.rules, self.seed, **self.decision)).persist()
             for sink in self.sinks:
                 sink(routed, batch_id)
             if self.rejects_path:
@@ -63,9 +68,12 @@ class DecideBatch:
 def decide_cards_stream(card_tx: DataFrame, clients: DataFrame, rules: list[Rule],
                         checkpoint: str, sinks: Sequence[BatchSink],
                         rejects_path: str | None = None, seed: int = 42,
-                        available_now: bool = True) -> StreamingQuery:
-    """Start deciding two streams of topic messages (card transactions, clients)."""
+                        available_now: bool = True, **decision) -> StreamingQuery:
+    """Start deciding two streams of topic messages (card transactions, clients).
+
+    ``decision`` takes the topics and the scorer of ``operators.cards.decide``.
+    """
     pairs = cd.pair_with_clients(decode(card_tx, CARD_TX, keep_raw=True), decode(clients, CLIENT))
-    return (pairs.writeStream.foreachBatch(DecideBatch(rules, sinks, rejects_path, seed))
+    return (pairs.writeStream.foreachBatch(DecideBatch(rules, sinks, rejects_path, seed, **decision))
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger_args(available_now)).start())

@@ -163,3 +163,28 @@ def test_batch_validation_agrees_with_rule_by_rule(spark):
     good = [probe_rules[0], probe_rules[3], probe_rules[4]]
     assert [v for _, v in rl.validate_rules(spark, good, rule_schema())] == [
         None, "comma_in_message", None]
+
+
+def _rule_frame(spark):
+    return spark.createDataFrame([("a", 0.0, "12"), ("b", 50.0, "x")], "tx_id string, amount double, code string")
+
+
+@pytest.mark.parametrize("condition,matches", [("1 / amount > 0", ["b"]), ("CAST(code AS INT) > 5", ["a"])])
+def test_a_condition_that_fails_on_a_row_does_not_match(spark, condition, matches):
+    rule = rl.Rule(1, "r", condition, "t", None)
+    marked = rl.with_matches(_rule_frame(spark), [rule])
+    assert [r.tx_id for r in marked.where(rl.match_column(rule)).collect()] == matches
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
+def test_rules_see_the_score_of_a_users_model(spark, sf_tiny, tmp_path):
+    from pyspark.sql import functions as F
+    from paywatch.operators import cards as cd
+    from paywatch.plans import cards as jobs
+    candidates, _ = cd.split_candidates(cd.pair_with_clients(
+        jobs._card_tx(spark, sf_tiny), jobs._clients(spark, sf_tiny)))
+    rule = rl.Rule(1, "r", "score = 1", "review", None)
+    topics = lambda **kw: {r.topic for r in cd.decide(candidates, [rule], valid="ok", invalid="no", **kw)
+                           .select("topic").distinct().collect()}
+    assert topics() == {"ok", "no"}
+    assert topics(scorer=lambda df: df.withColumn("score", F.lit(1.0))) == {"review"}

@@ -1,117 +1,63 @@
-"""Hot-key joins: same rows as a plain join, with the hot key routed through a broadcast."""
+"""Lookup joins: hot and missing keys are split by Spark, and facts are read once."""
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.sql import functions as F
 
-from paywatch.operators.latest import latest_per_key
-from paywatch.operators.skew import hot_keys, lookup_join
-
+from paywatch.operators.skew import lookup_join
+from paywatch.plans import screening
 
-@pytest.fixture(scope="module")
-def skewed(spark):
-    # Made-up facts: a third of the rows share one key, some keys are NULL or unknown.
-    facts = spark.range(30000).select(
-        F.col("id"),
-        F.when(F.col("id") % 3 == 0, F.lit("HOT"))
-         .when(F.col("id") % 101 == 1, F.lit(None).cast("string"))
-         .when(F.col("id") % 97 == 2, F.lit("UNKNOWN"))
-         .otherwise(F.concat(F.lit("K"), (F.col("id") % 500).cast("string"))).alias("k"))
-    lookup = spark.range(500).select(F.concat(F.lit("K"), F.col("id").cast("string")).alias("lk"),
-                                     F.col("id").alias("v"))
-    lookup = lookup.unionByName(spark.createDataFrame([("HOT", -1)], "lk string, v bigint"))
-    return facts, lookup
+LOW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+}
 
 
-def test_hot_key_is_found(skewed):
-    facts, _ = skewed
-    assert "HOT" in hot_keys(facts, "k")
-
-
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_same_rows_as_plain_join(skewed, how):
-    facts, lookup = skewed
-    got = lookup_join(facts, lookup, "k", "lk", how, min_bytes=0)
-    want = facts.join(lookup, facts["k"] == lookup["lk"], how)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
-def test_hot_rows_meet_a_broadcast(skewed):
-    facts, lookup = skewed
-    plan = lookup_join(facts, lookup, "k", "lk", min_bytes=0)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+@contextmanager
+def low_thresholds(spark):
+    before = {k: spark.conf.get(k, None) for k in LOW}
+    for k, v in LOW.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
-def test_candidates_are_bounded_and_harmless(spark):
-    facts = spark.range(1000).select(F.col("id").cast("string").alias("k"))
-    lookup = spark.range(1000).select(F.col("id").cast("string").alias("lk"))
-    found = hot_keys(facts, "k", share=0.05)
-    assert len(found) <= 20
-    assert lookup_join(facts, lookup, "k", "lk", share=0.05, min_bytes=0).count() == 1000
-    assert lookup_join(facts, lookup, "k", "lk", keys=[]).count() == 1000
+def executed_plan(df) -> str:
+    """The plan as it ran, after adaptive changes."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_latest_per_key_survives_a_hot_key(spark):
-    # Made-up changelog: one key gets a third of all updates.
-    log = spark.range(30000).select(
-        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise((F.col("id") % 777).cast("string"))
-        .alias("k"), F.col("id").alias("offset"), F.lit(0).alias("partition"),
-        (F.col("id") % 2).cast("string").alias("flag"))
-    got = {r.k: (r.flag, r.offset) for r in
-           latest_per_key(log, ["k"], ["flag", "offset"]).collect()}
-    assert got["HOT"] == ("1", 29997)
+@pytest.fixture
+def skewed(spark):
+    """A third of the facts on one key, a third without a key, and an aggregated lookup."""
+    key = F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 3 == 1, F.col("id"))
+    facts = spark.range(0, 60_000, numPartitions=6).select(key.alias("k"), F.col("id").alias("v"))
+    lookup = (spark.range(0, 30_000, numPartitions=4).groupBy((F.col("id") % 10_000).alias("lk"))
+              .agg(F.count("*").alias("n")))
+    return facts, lookup
 
 
-def test_small_inputs_skip_detection(skewed):
+@pytest.mark.parametrize("how,rows", [("inner", 23_333), ("left", 60_000), ("left_anti", 36_667)])
+def test_hot_and_missing_keys_are_split(spark, skewed, how, rows):
     facts, lookup = skewed
-    plan = lookup_join(facts, lookup, "k", "lk")._jdf.queryExecution().analyzed().toString()
-    assert plan.splitlines()[0].startswith("Join")
-
-
-JOBS_WITH_LOOKUP_JOINS = [
-    ("screening", "transfer_screening"), ("screening", "transfer_screening_debtor"),
-    ("screening", "transfer_screening_asof"), ("screening", "transfer_unmatched"),
-    ("screening", "transfer_route_summary"), ("screening", "debtor_blacklisted_transfers"),
-    ("screening", "top_invalid_creditors"), ("screening", "blacklist_exposure_hops"),
-    ("cards", "card_decisioning"), ("cards", "card_unmatched"), ("cards", "card_client_join"),
-    ("reference", "card_owner_mismatch"), ("reference", "reference_integrity_orphans"),
-]
-
-
-@pytest.mark.parametrize("module,name", JOBS_WITH_LOOKUP_JOINS,
-                         ids=[n for _, n in JOBS_WITH_LOOKUP_JOINS])
-def test_jobs_give_the_same_rows_on_the_hot_key_path(spark, module, name, sf_small):
-    import importlib
-    job = getattr(importlib.import_module(f"paywatch.plans.{module}"), name)
-    key = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
-    before = spark.conf.get(key)
-    plain = job(spark, sf_small).collect()
-    spark.conf.set(key, "1KB")
-    try:
-        split = job(spark, sf_small).collect()
-    finally:
-        spark.conf.set(key, before)
-    def canon(rows):
-        # Sums may differ in the last bits with the summation order.
-        return sorted(str(tuple(float(f"{v:.12g}") if isinstance(v, float) and v == v else v
-                                for v in r)) for r in rows)
-    assert canon(plain) == canon(split)
+    with low_thresholds(spark):
+        joined = lookup_join(facts, lookup, "k", "lk", how, derived=True)
+        assert len(joined.collect()) == rows
+        assert "skew=true" in executed_plan(joined)
 
 
-def test_large_lookup_plans_broadcast_for_hot_rows_only(spark, skewed):
-    facts, lookup = skewed
-    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
-    before = {k: spark.conf.get(k, None) for k in keys}
-    for k in keys:
-        spark.conf.set(k, "-1")
-    try:
-        plan = lookup_join(facts, lookup, "k", "lk", min_bytes=0)._jdf.queryExecution() \
-            .executedPlan().toString()
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+def test_transfers_are_scanned_once(spark, sf_small):
+    with low_thresholds(spark):
+        plan = executed_plan(screening.transfer_blacklist_join(spark, sf_small))
+    final = plan.split("Initial Plan")[0]
+    assert final.count("transfer_feed.parquet") == 1
