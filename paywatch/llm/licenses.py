@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -71,7 +72,7 @@ def find_licenses(spark: SparkSession, docs: DataFrame, licenses: Mapping[str, s
              .select("name", word_pairs("words").alias("pairs")).orderBy("name").collect()]
     least = min_dice / (2 - min_dice)
     passages = F.array_union(F.split("text", "\n"), F.split("text", r"\n[ \t\r]*\n"))
-    shares = [F.when(F.size("pairs").between(len(pairs) * least, len(pairs) / least), F.struct(
+    shares = [F.when(F.size("pairs").between(ceil(len(pairs) * least - 1e-9), floor(len(pairs) / least + 1e-9)), F.struct(
         (2 * F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs)))) / (F.size("pairs") + len(pairs)))
         .alias("dice"), F.lit(-i).alias("first"), F.lit(name).alias("license")))
         for i, (name, pairs) in enumerate(known)]

@@ -20,6 +20,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 36
 ROWS = 7
+PART = 500
+SLICE = 1 << 15
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -48,13 +50,8 @@ def weighted_shingles(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray
                np.searchsorted(document[begin], np.arange(len(sizes) + 1)))
 
 
-def signatures(shingles: np.ndarray, weights: np.ndarray, firsts: np.ndarray, size: int) -> np.ndarray:
-    """ProbMinHash signatures; one row per document.
-
-    Every shingle arrives at random times, at a rate of its weight, each time at a random place of the
-    signature; the earliest arrival there stays. A shingle is done when it comes later than all that a
-    full signature holds. The times depend on the shingle alone, so equal ones agree everywhere.
-    """
+def _signed(shingles: np.ndarray, weights: np.ndarray, firsts: np.ndarray, size: int) -> np.ndarray:
+    """Signatures of documents whose shingles fit in memory many times."""
     n = len(firsts) - 1
     document = np.repeat(np.arange(n), np.diff(firsts))
     earliest, chosen = np.full(n * size, np.inf), np.zeros(n * size, np.uint64)
@@ -74,6 +71,22 @@ def signatures(shingles: np.ndarray, weights: np.ndarray, firsts: np.ndarray, si
     return chosen.reshape(n, size)
 
 
+def signatures(shingles: np.ndarray, weights: np.ndarray, firsts: np.ndarray, size: int) -> np.ndarray:
+    """ProbMinHash signatures; one row per document.
+
+    Every shingle arrives at random times, at a rate of its weight, each time at a random place of the
+    signature; the earliest arrival there stays. A shingle is done when it comes later than all that a
+    full signature holds. The times depend on the shingle alone, so equal ones agree everywhere.
+    """
+    parts, low = [np.zeros((0, size), np.uint64)], 0
+    while low < len(firsts) - 1:
+        high = max(low + 1, int(np.searchsorted(firsts, firsts[low] + SLICE, "right")) - 1)
+        own = slice(firsts[low], firsts[high])
+        parts.append(_signed(shingles[own], weights[own], firsts[low:high + 1] - firsts[low], size))
+        low = high
+    return np.concatenate(parts)
+
+
 def similarity(a: np.ndarray, wa: np.ndarray, b: np.ndarray, wb: np.ndarray) -> float:
     """Probability Jaccard index of two weighted sets; both must be sorted."""
     every = np.union1d(a, b)
@@ -103,19 +116,46 @@ def _bands(bands: int, rows: int):
     return run
 
 
+def _sets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for shingles, weights, firsts in weighted_shingles(column):
+        yield from ((shingles[a:b], weights[a:b]) for a, b in zip(firsts, firsts[1:]))
+
+
 def _similar(least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def each(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for shingles, weights, firsts in weighted_shingles(column):
-                yield from ((shingles[a:b], weights[a:b]) for a, b in zip(firsts, firsts[1:]))
-
         for batch in batches:
-            keep = [similarity(*x, *y) >= least for x, y in zip(each(batch["hub_text"]), each(batch["text"]))]
+            keep = [similarity(*x, *y) >= least for x, y in zip(_sets(batch["hub_text"]), _sets(batch["text"]))]
             yield batch.select(["hub", "node"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
 
+def _link_classes(least: float, size: int):
+    """Finds links between the classes of a group, as few as connect all that belong together."""
+    slack = 5 * np.sqrt(least * (1 - least) / size)
+
+    def run(table: pa.Table) -> pa.Table:
+        nodes, labels = table["node"].to_numpy(), table["label"].to_numpy().copy()
+        sets = list(_sets(pa.concat_arrays(table["text"].cast(pa.large_string()).chunks)))
+        firsts = np.append(0, np.cumsum([len(x) for x, _ in sets]))
+        signed = signatures(*(np.concatenate(x) for x in zip(*sets)), firsts, size)
+        pairs = []
+        for i in range(len(nodes) - 1):
+            alike = (signed[i + 1:] == signed[i]).mean(axis=1)
+            near = np.flatnonzero((alike >= least - slack) & (labels[i + 1:] != labels[i]))
+            pairs.append(np.stack([alike[near], np.full(len(near), i), near + i + 1], axis=1))
+        pairs = np.concatenate(pairs or [np.zeros((0, 3))])
+        links = []
+        for _, i, j in pairs[np.argsort(-pairs[:, 0], kind="stable")]:
+            i, j = int(i), int(j)
+            if labels[i] != labels[j] and similarity(*sets[i], *sets[j]) >= least:
+                labels[labels == labels[j]] = labels[i]
+                links.append((nodes[i], nodes[j]))
+        return pa.table(dict(zip(("hub", "node"), np.array(links, np.int64).reshape(-1, 2).T)))
+
+    return run
+
+
 def linked_classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Connected components: each node with the least node of its component, as node and label.
 
@@ -139,13 +179,6 @@ def linked_classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
                 "node", F.coalesce("label", "node").alias("label"))
 
 
-def _verified(docs: DataFrame, texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
-    """The pairs whose texts are similar enough."""
-    own = docs.join(texts.select("node", "doc_id", "a"), ["doc_id", "a"]).select("node", "text")
-    return (pairs.join(own, "node").join(own.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub")
-            .select("hub", "node", "hub_text", "text").mapInArrow(_similar(least), "hub bigint, node bigint"))
-
-
 def find_near_duplicates(spark: SparkSession, docs: DataFrame, least: float = SIMILARITY,
                          bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Puts documents into classes of near duplicates; one row per input row.
@@ -156,8 +189,8 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame, least: float = SI
     and far fewer above. Equal texts share a class from the start, empty and null ones too.
 
     Within a band, texts are first compared with the one that has most candidates, usually the original
-    of the others. Only texts which that leaves in different classes are compared with each other, so a
-    large group of near copies costs one comparison for each copy.
+    of the others. What that leaves in different classes is compared within parts of the band of
+    bounded size, and only links that join two classes leave a part.
     """
     checkpoint_root(spark)
     ship_package(spark)
@@ -171,29 +204,37 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame, least: float = SI
              .withColumn("node", F.monotonically_increasing_id()).checkpoint())
 
     filed = texts.select("node", F.explode("bands").alias("band"))
-    shared = filed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    members = [F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"members{seed}") for seed in (1, 2)]
+    shared = (filed.groupBy("band").agg(F.count("*").alias("n"), *members).where("n > 1")
+              .groupBy("n", "members1", "members2").agg(F.min("band").alias("band")).select("band", "n").checkpoint())
     filed = filed.join(shared, "band").checkpoint()
-    busy = filed.groupBy("node").agg(F.sum("n").alias("busy"))
+    busy = filed.groupBy("node").agg(F.sum("n").alias("busy")).checkpoint()
+    named_id = F.coalesce("doc_id", F.lit(-1)).alias("id")
+    own = (docs.select(named_id, "a", "text")
+           .join(texts.join(busy, "node").select("node", named_id, "a"), ["id", "a"])
+           .dropDuplicates(["node"]).select("node", "text").checkpoint())
     hubs = (filed.join(busy, "node").groupBy("band")
             .agg(F.max(F.struct("busy", (-F.col("node")).alias("node"))).alias("hub"))
             .select("band", (-F.col("hub.node")).alias("hub")).checkpoint())
-    pairs = filed.join(hubs, "band").where("hub != node").select("hub", "node").distinct()
-    links = _verified(docs, texts, pairs, least).checkpoint()
+    links = (filed.join(hubs, "band").where("hub != node").select("hub", "node").distinct().join(own, "node")
+             .join(own.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub")
+             .select("hub", "node", "hub_text", "text")
+             .mapInArrow(_similar(least), "hub bigint, node bigint").checkpoint())
     classes = linked_classes(texts, links).checkpoint()
 
-    placed = filed.join(classes, "node").select("band", "node", "label")
-    main = hubs.join(classes.withColumnRenamed("node", "hub"), "hub").select("band", F.col("label").alias("main"))
-    apart = placed.join(main, "band").where("label != main").checkpoint()
-    others = placed.select("band", F.col("node").alias("hub"), F.col("label").alias("hub_label"))
-    pairs = (apart.join(others, "band").where("label != hub_label")
-             .select(F.least("hub", "node").alias("hub"), F.greatest("hub", "node").alias("node")).distinct()
-             .join(hubs.join(filed, "band").select(F.least("hub", "node").alias("hub"),
-                                                   F.greatest("hub", "node").alias("node")).distinct(),
-                   ["hub", "node"], "left_anti").checkpoint())
-    if not pairs.isEmpty():
-        more = _verified(docs, texts, pairs, least).checkpoint()
-        if not more.isEmpty():
-            classes = linked_classes(texts, links.unionByName(more)).checkpoint()
+    placed = filed.where("n > 2").join(classes, "node")
+    apart = placed.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where(
+        "least < most").select("band").checkpoint()
+    parts = F.ceil(F.col("n") / PART)
+    part = F.pmod(F.xxhash64("node"), parts)
+    blocks = (placed.join(apart, "band").withColumn("part", part)
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+              .withColumn("block", F.struct(F.least("part", "other"), F.greatest("part", "other")))
+              .join(own, "node").select("band", "block", "node", "label", "text"))
+    more = blocks.groupBy("band", "block").applyInArrow(
+        _link_classes(least, bands * rows), "hub bigint, node bigint").checkpoint()
+    if not more.isEmpty():
+        classes = linked_classes(texts, links.unionByName(more)).checkpoint()
 
     named = texts.select("node", "a", "b", "doc_id", "row").join(classes, "node")
     heads = named.groupBy("label").agg(first.alias("first")).select(
