@@ -110,6 +110,28 @@ def rule_hit_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return rl.hit_counts(spark, scored, rules)
 
 
+def decision_rule_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of accepted rules that match the same candidates but assign different topics.
+
+    Candidates are first counted by the set of rules they match, so pairs are made
+    for each such set and not for each candidate.
+    """
+    rules, _ = accepted_rules(spark, source_dir)
+    topics = spark.createDataFrame([(r.position, r.name, r.topic) for r in rules if r.topic],
+                                   "position int, name string, topic string")
+    sets = (cd.decide(_candidates(spark, source_dir), rules, SEED).where("size(matched) > 1")
+            .groupBy("matched").agg(F.count(F.lit(1)).alias("n")))
+    side = lambda which: topics.select(*[F.col(c).alias(f"{which}_{c}") for c in topics.columns])
+    return (sets.select("matched", "n", F.explode("matched").alias("first_position"))
+            .select("n", "first_position", F.explode("matched").alias("second_position"))
+            .where("first_position < second_position")
+            .groupBy("first_position", "second_position").agg(F.sum("n").alias("candidates"))
+            .join(side("first"), "first_position").join(side("second"), "second_position")
+            .where("first_topic != second_topic")
+            .select("first_position", "second_position", "first_name", "second_name", "first_topic",
+                    "second_topic", "candidates"))
+
+
 def decided_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Routed card records ``topic, key, value``: paired, scored, decided, encoded."""
     rules, _ = accepted_rules(spark, source_dir)

@@ -188,3 +188,14 @@ def test_rules_see_the_score_of_a_users_model(spark, sf_tiny, tmp_path):
                            .select("topic").distinct().collect()}
     assert topics() == {"ok", "no"}
     assert topics(scorer=lambda df: df.withColumn("score", F.lit(1.0))) == {"review"}
+
+
+def test_overlapping_rules_are_counted_as_a_plain_loop_does(spark, sf_small):
+    from collections import Counter
+    topics = {r.position: r.topic for r in c.accepted_rules(spark, sf_small)[0]}
+    expected = Counter()
+    for row in c.apply_decision_table(spark, sf_small).select("matched").collect():
+        expected.update((a, b) for a in row.matched for b in row.matched
+                        if a < b and topics[a] and topics[b] and topics[a] != topics[b])
+    found = c.decision_rule_overlap(spark, sf_small).collect()
+    assert {(r.first_position, r.second_position): r.candidates for r in found} == expected
