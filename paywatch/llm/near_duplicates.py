@@ -87,17 +87,24 @@ def signatures(shingles: np.ndarray, weights: np.ndarray, firsts: np.ndarray, si
     return np.concatenate(parts)
 
 
-def similarity(a: np.ndarray, wa: np.ndarray, b: np.ndarray, wb: np.ndarray) -> float:
-    """Probability Jaccard index of two weighted sets; both must be sorted."""
-    every = np.union1d(a, b)
-    x, y = np.zeros(len(every)), np.zeros(len(every))
-    x[np.searchsorted(every, a)], y[np.searchsorted(every, b)] = wa, wb
-    with np.errstate(divide="ignore"):
-        order = np.argsort(np.where(y > 0, x / y, np.inf), kind="stable")
+def similarities(one: tuple[np.ndarray, np.ndarray], others: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Probability Jaccard index of a weighted set with each of the others; all must be sorted."""
+    (known, weights), n = one, len(others)
+    if not len(known) or not n:
+        return np.zeros(n)
+    row = np.repeat(np.arange(n), [len(x) for x, _ in others])
+    members, y = np.concatenate([x for x, _ in others]), np.concatenate([w for _, w in others])
+    total = np.bincount(row, y, n)
+    at = np.minimum(np.searchsorted(known, members), len(known) - 1)
+    both = known[at] == members
+    row, x, y = row[both], weights[at[both]], y[both]
+    order = np.lexsort((x / y, row))
     x, y = x[order], y[order]
-    both = (x > 0) & (y > 0)
-    above, below = x.sum() - np.cumsum(x) + x, np.cumsum(y) - y
-    return float(np.sum(1 / (above[both] / x[both] + below[both] / y[both])))
+    firsts = np.searchsorted(row, np.arange(n + 1))
+    x_before, y_before = np.append(0, np.cumsum(x)), np.append(0, np.cumsum(y))
+    above = weights.sum() - (x_before[:-1] - x_before[firsts[row]])
+    below = total[row] - (y_before[firsts[row + 1]] - y_before[:-1])
+    return np.bincount(row, 1 / (above / x + below / y), n)
 
 
 def _bands(bands: int, rows: int):
@@ -124,7 +131,7 @@ def _sets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _similar(least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [similarity(*x, *y) >= least for x, y in zip(_sets(batch["hub_text"]), _sets(batch["text"]))]
+            keep = [similarities(x, [y])[0] >= least for x, y in zip(_sets(batch["hub_text"]), _sets(batch["text"]))]
             yield batch.select(["hub", "node"]).filter(pa.array(keep, pa.bool_()))
 
     return run
@@ -139,18 +146,14 @@ def _link_classes(least: float, size: int):
         sets = list(_sets(pa.concat_arrays(table["text"].cast(pa.large_string()).chunks)))
         firsts = np.append(0, np.cumsum([len(x) for x, _ in sets]))
         signed = signatures(*(np.concatenate(x) for x in zip(*sets)), firsts, size)
-        pairs = []
-        for i in range(len(nodes) - 1):
-            alike = (signed[i + 1:] == signed[i]).mean(axis=1)
-            near = np.flatnonzero((alike >= least - slack) & (labels[i + 1:] != labels[i]))
-            pairs.append(np.stack([alike[near], np.full(len(near), i), near + i + 1], axis=1))
-        pairs = np.concatenate(pairs or [np.zeros((0, 3))])
         links = []
-        for _, i, j in pairs[np.argsort(-pairs[:, 0], kind="stable")]:
-            i, j = int(i), int(j)
-            if labels[i] != labels[j] and similarity(*sets[i], *sets[j]) >= least:
-                labels[labels == labels[j]] = labels[i]
-                links.append((nodes[i], nodes[j]))
+        for i in range(len(nodes) - 1):
+            apart = np.flatnonzero(labels[i + 1:] != labels[i]) + i + 1
+            near = apart[(signed[apart] == signed[i]).mean(axis=1) >= least - slack]
+            for j in near[similarities(sets[i], [sets[j] for j in near]) >= least]:
+                if labels[i] != labels[j]:
+                    labels[labels == labels[j]] = labels[i]
+                    links.append((nodes[i], nodes[j]))
         return pa.table(dict(zip(("hub", "node"), np.array(links, np.int64).reshape(-1, 2).T)))
 
     return run
@@ -184,9 +187,10 @@ def find_near_duplicates(spark: SparkSession, docs: DataFrame, least: float = SI
     """Puts documents into classes of near duplicates; one row per input row.
 
     Returns doc_id, class_id (the smallest doc_id of the class), `kept`, true for one row of each
-    class, and text_key, a hash of the text that tells rows with equal ids apart. Texts are linked if the probability Jaccard index of their five-word shingles reaches
-    `least`; classes are what links connect. With the default bands, 1 of 5,000 pairs at 0.8 is missed,
-    and far fewer above. Equal texts share a class from the start, empty and null ones too.
+    class, and text_key, a hash of the text that tells rows with equal ids apart. Texts are linked if
+    the probability Jaccard index of their five-word shingles reaches `least`; classes are what links
+    connect. With the default bands, 1 of 5,000 pairs at 0.8 is missed, and far fewer above. Equal
+    texts share a class from the start, empty and null ones too.
 
     Within a band, texts are first compared with the one that has most candidates, usually the original
     of the others. What that leaves in different classes is compared within parts of the band of

@@ -128,7 +128,7 @@ def test_near_duplicates_form_the_classes_of_all_pairs(spark, docs, nothing):
     for i in range(len(rows)):
         for j in range(i):
             same = (rows[i][1] or "") == (rows[j][1] or "")
-            if same or len(sets[i][0]) and len(sets[j][0]) and near_duplicates.similarity(*sets[i], *sets[j]) >= 0.8:
+            if same or len(sets[i][0]) and len(sets[j][0]) and near_duplicates.similarities(sets[i], [sets[j]])[0] >= 0.8:
                 parent[root(i)] = root(j)
     classes: dict[int, list] = {}
     for i, row in enumerate(rows):
@@ -144,7 +144,7 @@ def test_probability_jaccard_and_its_estimate():
     a, b = {1: 2, 2: 1, 3: 4, 9: 1}, {1: 1, 2: 1, 3: 5, 7: 2}
     exact = sum(1 / sum(max(a.get(e, 0) / a[d], b.get(e, 0) / b[d]) for e in a | b) for d in a if d in b)
     arrays = [(np.array(sorted(x), np.uint64), np.array([x[k] for k in sorted(x)])) for x in (a, b)]
-    assert near_duplicates.similarity(*arrays[0], *arrays[1]) == pytest.approx(exact)
+    assert near_duplicates.similarities(arrays[0], [arrays[1]])[0] == pytest.approx(exact)
     signed = near_duplicates.signatures(*(np.concatenate(x) for x in zip(*arrays)), np.array([0, 4, 8]), 4000)
     assert (signed[0] == signed[1]).mean() == pytest.approx(exact, abs=0.05)
 
