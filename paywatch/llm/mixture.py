@@ -16,7 +16,7 @@ BLOCK_WORDS = 128
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 GOLDEN = 0.6180339887498949
-RUN_ROWS = 1 << 16
+RUN_ROWS = 1 << 13
 
 
 def word_count(text: str = "text") -> Column:
