@@ -128,3 +128,19 @@ def test_integrity_thresholds_warn_or_fail(spark, sf_small, caplog):
     if over:
         with pytest.raises(ValueError):
             r.reference_integrity_orphans(spark, sf_small, fail=True)
+
+
+def test_children_without_a_parent_are_never_collected(spark):
+    from paywatch.operators.reference import nest_portfolios
+    clients = spark.sql("SELECT 'c1' client_id, 'Ann' name, 'Lee' surname, 30 age, 'F' gender, "
+                        "true approved_overdraft, 10D client_limit")
+    accounts = spark.sql("SELECT concat('i', id) iban, 'K' account_type, 1D balance, "
+                         "CASE id WHEN 0 THEN 'c1' WHEN 1 THEN NULL ELSE 'UNKNOWN' END client_id FROM range(50)")
+    cards = spark.sql("SELECT concat('n', id) card_number, '01/30' expiration, '007' cvv, 'V' issuer, "
+                      "'D' card_type, concat('i', id % 60) iban FROM range(120)")
+    nested = nest_portfolios(clients, accounts, cards)
+    (row,) = nested.collect()
+    assert [(a.iban, a.account_type, a.balance, [c.card_number for c in a.cards]) for a in row.accounts] == [
+        ("i0", "K", 1.0, ["n0", "n60"])]
+    assert (row.client_id, row.name, row.client_limit) == ("c1", "Ann", 10.0)
+    assert nested._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") >= 2
