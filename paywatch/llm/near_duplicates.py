@@ -22,6 +22,7 @@ BANDS = 36
 ROWS = 7
 PART = 500
 SLICE = 1 << 15
+DRAWS = 1 << 19
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -55,8 +56,9 @@ def _signed(shingles: np.ndarray, weights: np.ndarray, firsts: np.ndarray, size:
     n = len(firsts) - 1
     document = np.repeat(np.arange(n), np.diff(firsts))
     earliest, chosen = np.full(n * size, np.inf), np.zeros(n * size, np.uint64)
-    active, time, met, more = np.arange(len(shingles)), np.zeros(len(shingles)), 0, 1
+    active, time, met = np.arange(len(shingles)), np.zeros(len(shingles)), 0
     while len(active):
+        more = min(max(met, 1), 256, max(DRAWS // len(active), 1))
         draw = mix(shingles[active, None] + STEP * np.arange(met + 1, met + more + 1, dtype=np.uint64))
         gap = -np.log(((draw >> np.uint64(12)).astype(np.float64) + 0.5) / 2.0 ** 52) / weights[active, None]
         times = time[active, None] + np.cumsum(gap, axis=1)
@@ -67,7 +69,7 @@ def _signed(shingles: np.ndarray, weights: np.ndarray, firsts: np.ndarray, size:
         time[active] = times[:, -1]
         latest = earliest.reshape(n, size).max(axis=1)
         active = active[time[active] < latest[document[active]]]
-        met, more = met + more, min(met + more, 256)
+        met += more
     return chosen.reshape(n, size)
 
 
