@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,14 +142,11 @@ def decided_cards(spark: SparkSession, source_dir: str) -> DataFrame:
 def _decide_and_write(card_tx: DataFrame, clients: DataFrame, rules: list[rl.Rule],
                       out: str, **decision) -> DataFrame:
     """Routed records to ``out/topics`` (one folder per topic), rejected pairs to
-    ``out/rejects``. The pairing is computed once and kept for both writes."""
-    pairs = cd.pair_with_clients(card_tx, clients).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        candidates, rejects = cd.split_candidates(pairs)
-        write_routed(cd.encode_decided(cd.decide(candidates, rules, SEED, **decision)), f"{out}/topics")
-        write_table(cd.reject_rows(rejects), f"{out}/rejects")
-    finally:
-        pairs.unpersist()
+    ``out/rejects``. Each write pairs anew with the columns it needs, which moves less
+    than storing all pairs with their raw text."""
+    candidates, rejects = cd.split_candidates(cd.pair_with_clients(card_tx, clients))
+    write_routed(cd.encode_decided(cd.decide(candidates, rules, SEED, **decision)), f"{out}/topics")
+    write_table(cd.reject_rows(rejects), f"{out}/rejects")
     return read_routed(card_tx.sparkSession, f"{out}/topics").select("topic", "key", "value")
 
 

@@ -1,10 +1,10 @@
 """Ingestion of all six topic dumps into typed tables and a rejects table.
 
-Each feed is decoded once and written twice from the same scan: well-formed
+Each feed is decoded and written twice, without storing it in between: well-formed
 rows to its typed table and malformed rows, with raw text and first reason,
 to the rejects table. Writes overwrite, so a rerun over the same input
 replaces its output. Row counts are read back from the written Parquet files
-(footer statistics), so counting costs no second decode.
+(footer statistics), so counting decodes nothing.
 """
 
 from __future__ import annotations
@@ -28,14 +28,11 @@ def ingest(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
         typed_path = f"{out_dir}/typed/{table}"
         rejects_path = f"{out_dir}/rejects/{table}"
         if layout.checks:
-            # One pass over the feed: persist the decoded rows for the two writes.
-            rows = rows.persist()
             rows.where(~F.col("malformed")).drop("malformed", "reason", "raw") \
                 .write.mode("overwrite").parquet(typed_path)
             (rows.where(F.col("malformed"))
              .select("partition", "offset", "broker_time", "raw", "reason")
              .write.mode("overwrite").parquet(rejects_path))
-            rows.unpersist()
             rejected = spark.read.parquet(rejects_path).select(
                 F.lit(0).alias("ok"), F.lit(1).alias("rejected"))
         else:

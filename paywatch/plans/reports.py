@@ -8,6 +8,8 @@ counts, Greenwald-Khanna for quantiles) keep memory per group bounded.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,33 +31,36 @@ def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def first_deliveries(df: DataFrame, fields: list[str]) -> DataFrame:
-    """First delivery per tx_id (lowest offset, ties lower partition) that decodes cleanly."""
-    firsts = first_per_key(df, ["tx_id"], [f for f in fields if f != "tx_id"]
-                           + ["partition", "offset", "broker_time", "malformed"])
+def first_deliveries(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """First delivery per tx_id (lowest offset, ties lower partition) that decodes cleanly.
+
+    Only ``fields`` are shuffled.
+    """
+    firsts = first_per_key(df, ["tx_id"], [f for f in fields if f != "tx_id"] + ["malformed"])
     return firsts.where(~F.col("malformed"))
 
 
-def clean_card_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First deliveries of card transactions that decode cleanly."""
-    return first_deliveries(decoded(spark, source_dir, CARD_TX), TX_FIELDS)
+def clean_card_transactions(spark: SparkSession, source_dir: str, *fields: str) -> DataFrame:
+    """First deliveries of card transactions that decode cleanly, with the given fields or all."""
+    return first_deliveries(decoded(spark, source_dir, CARD_TX), fields or TX_FIELDS)
 
 
-def clean_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First deliveries of transfers that decode cleanly."""
-    return first_deliveries(decoded(spark, source_dir, TRANSFER), TRANSFER_FIELDS)
+def clean_transfers(spark: SparkSession, source_dir: str, *fields: str) -> DataFrame:
+    """First deliveries of transfers that decode cleanly, with the given fields or all."""
+    return first_deliveries(decoded(spark, source_dir, TRANSFER), fields or TRANSFER_FIELDS)
 
 
 def creditor_daily_inflow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transfers and amounts received per creditor account and UTC day."""
-    t = clean_transfers(spark, source_dir).where(F.col("creditor_iban").isNotNull())
+    t = clean_transfers(spark, source_dir, "creditor_iban", "transaction_date", "amount").where(
+        F.col("creditor_iban").isNotNull())
     return (t.groupBy("creditor_iban", F.to_date("transaction_date").alias("day"))
             .agg(F.count(F.lit(1)).alias("transfers"), F.sum("amount").alias("amount_total")))
 
 
 def posting_delay_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transfers per direction and whole hours between transaction and posting."""
-    t = clean_transfers(spark, source_dir)
+    t = clean_transfers(spark, source_dir, "tx_type", "transaction_date", "posting_date")
     seconds = F.unix_seconds("posting_date") - F.unix_seconds("transaction_date")
     hours = (seconds / F.lit(3600)).cast("int")  # truncates toward zero
     return (t.groupBy("tx_type", hours.alias("delay_hours"))
@@ -81,7 +86,7 @@ def late_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def card_error_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Card transactions per operation, direction and error code, with their share."""
-    tx = clean_card_transactions(spark, source_dir)
+    tx = clean_card_transactions(spark, source_dir, "operation_code", "tx_type", "error_code")
     groups = (tx.groupBy("operation_code", "tx_type", "error_code")
               .agg(F.count(F.lit(1)).alias("transactions")))
     # The window spans the grouped result: one row per distinct code combination.
@@ -92,7 +97,7 @@ def card_error_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def client_over_limit_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Client days whose debit card spending exceeds the client's current limit."""
-    tx = clean_card_transactions(spark, source_dir)
+    tx = clean_card_transactions(spark, source_dir, "client_id", "transaction_date", "tx_type", "amount")
     debits = tx.where((F.col("tx_type") == "D") & _finite(F.col("amount")))
     # Aggregate first: the join then sees one row per client and day.
     per_day = (debits.groupBy("client_id", F.to_date("transaction_date").alias("day"))
@@ -107,7 +112,8 @@ def client_over_limit_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile card amount per operation code, sketched."""
-    tx = clean_card_transactions(spark, source_dir).where(_finite(F.col("amount")))
+    tx = clean_card_transactions(spark, source_dir, "operation_code", "amount").where(
+        _finite(F.col("amount")))
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (tx.groupBy("operation_code")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
@@ -117,7 +123,7 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_cards_per_merchant(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions and an estimate of distinct paying cards per merchant code."""
-    tx = clean_card_transactions(spark, source_dir)
+    tx = clean_card_transactions(spark, source_dir, "merchant_code", "card_number")
     return (tx.groupBy("merchant_code")
             .agg(F.count(F.lit(1)).alias("transactions"),
                  F.approx_count_distinct("card_number", DISTINCT_RSD).alias("distinct_cards")))

@@ -23,14 +23,19 @@ from paywatch.streaming import monitors as mon
 from paywatch.streaming import screening as ss
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextmanager
-def state_partitions(spark: SparkSession):
-    """Size the shuffle (and hence state-store) partitions of queries started inside
-    to the cluster: twice its default parallelism. A stateful query keeps the
-    count it starts with for the life of its checkpoint; the session setting is
-    restored afterwards."""
+def state_settings(spark: SparkSession):
+    """Keep the state of queries started inside in RocksDB, outside the heap, and size
+    their shuffle (and hence state-store) partitions to the cluster: twice its default
+    parallelism. A stateful query keeps both for the life of its checkpoint; the
+    session settings are restored afterwards."""
     key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
+    before, store = spark.conf.get(key), spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
     try:
         cores = spark.sparkContext.defaultParallelism
     except Exception:
@@ -41,6 +46,7 @@ def state_partitions(spark: SparkSession):
         yield
     finally:
         spark.conf.set(key, before)
+        spark.conf.set(STATE_STORE, store)
 
 
 def _stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -73,7 +79,7 @@ def transfer_screening_stream(spark: SparkSession, source_dir: str,
     work = new_work_dir(spark, "transfer-stream")
     out = f"{work}/routed"
     sinks = [ss.topic_sink(out)] + ([ss.console_sink] if console else [])
-    with state_partitions(spark):
+    with state_settings(spark):
         _, screening = ss.run_screening(_stream(spark, source_dir, "blacklist_feed"),
                                         _stream(spark, source_dir, "transfer_feed"), work, sinks)
         screening.awaitTermination()
@@ -92,7 +98,7 @@ def card_decisioning_stream(spark: SparkSession, source_dir: str,
     rules, _ = accepted_rules(spark, source_dir)
     out = f"{work}/routed"
     sinks = [sc.routed_sink(out)] + ([ss.console_sink] if console else [])
-    with state_partitions(spark):
+    with state_settings(spark):
         sc.decide_cards_stream(_stream(spark, source_dir, "card_tx_feed"),
                                _stream(spark, source_dir, "client_feed"), rules,
                                f"{work}/checkpoints/cards", sinks,
@@ -105,7 +111,7 @@ def card_burst_events(spark: SparkSession, source_dir: str) -> DataFrame:
     apply_job_settings(spark)
     work = new_work_dir(spark, "card-bursts")
     alerts = f"{work}/alerts"
-    with state_partitions(spark):
+    with state_settings(spark):
         mon.card_bursts_stream(_stream(spark, source_dir, "card_tx_feed"), alerts,
                                f"{work}/checkpoints/bursts").awaitTermination()
     return mon.read_bursts(spark, alerts)
@@ -124,7 +130,8 @@ def screened_transfers_hourly(spark: SparkSession, source_dir: str) -> DataFrame
 
 def card_bursts_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """The same burst windows computed in one batch pass over the dump."""
-    tx = clean_card_transactions(spark, source_dir).where(F.col("card_number").isNotNull())
+    tx = clean_card_transactions(spark, source_dir, "card_number", "transaction_date").where(
+        F.col("card_number").isNotNull())
     counts = (tx.groupBy("card_number", F.window("transaction_date", mon.BURST_WINDOW).alias("w"))
               .agg(F.count(F.lit(1)).alias("transactions")))
     return (counts.where(F.col("transactions") >= mon.BURST_MIN)

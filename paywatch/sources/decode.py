@@ -8,6 +8,8 @@ pushes the remaining filters into the Parquet scan of the dump.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,22 +47,28 @@ def reject_reason(layout: Layout, fields: Column | None = None) -> Column:
     return chain
 
 
+def decoded_fields(text: Column, layout: Layout) -> dict[str, Column]:
+    """The typed fields of a record's text by name."""
+    return dict(zip(layout.names, _typed(layout, p.split_fields(text.cast("string")))))
+
+
 def decode(feed: DataFrame, layout: Layout, *, keep_raw: bool = False,
-           with_reason: bool = False) -> DataFrame:
+           with_reason: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Decode a topic dump into one typed row per message.
 
     Output: the layout's fields, ``partition``, ``offset``, ``broker_time`` and,
     for layouts with checks, ``malformed``. ``keep_raw`` adds the value text as
     ``raw``; ``with_reason`` adds the first failing check as ``reason``.
+    Columns of the feed named in ``carry`` stay as they are.
     """
     split = feed.select(
         F.col("value").cast("string").alias("__raw"),
         p.split_fields(F.col("value").cast("string")).alias("__fields"),
-        F.col("partition"), F.col("offset"), F.col("timestamp").alias("broker_time"),
+        F.col("partition"), F.col("offset"), F.col("timestamp").alias("broker_time"), *carry,
     )
     typed = split.select(*_typed(layout, F.col("__fields")), *POSITION_COLUMNS,
-                         "__raw", "__fields")
-    cols = layout.names + POSITION_COLUMNS
+                         "__raw", "__fields", *carry)
+    cols = [*layout.names, *POSITION_COLUMNS, *carry]
     extra: list[Column] = []
     if layout.checks:
         reason = reject_reason(layout)

@@ -19,11 +19,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paywatch.operators import cards as cd
 from paywatch.operators.rules import Rule
-from paywatch.sources.decode import decode
+from paywatch.operators.skew import lookup_join
+from paywatch.sources.decode import decode, decoded_fields
 from paywatch.sources.layouts import CARD_TX, CLIENT
 from paywatch.sources.sinks import write_batch
 from paywatch.streaming.screening import BatchSink, trigger_args
@@ -65,6 +67,23 @@ class DecideBatch:
             pairs.unpersist()
 
 
+def pair_messages(card_tx: DataFrame, clients: DataFrame) -> DataFrame:
+    """The pairs of ``operators.cards.pair_with_clients``, from two feeds of messages.
+
+    Messages are joined as they came and decoded afterwards, so a stream's state
+    holds each record's text once and not its typed fields as well.
+    """
+    client_id = lambda layout: decoded_fields(F.col("value"), layout)["client_id"]
+    waiting = card_tx.select("value", "partition", "offset", "timestamp",
+                             client_id(CARD_TX).alias("owner"))
+    known = clients.select(client_id(CLIENT).alias("client"), F.col("value").alias("client_value"),
+                           F.col("offset").alias("client_offset"))
+    pairs = decode(lookup_join(waiting, known, "owner", "client"), CARD_TX, keep_raw=True,
+                   carry=["client_value", "client_offset"])
+    attributes = decoded_fields(F.col("client_value"), CLIENT)
+    return pairs.select("*", *[attributes[c] for c in cd.CLIENT_ATTRIBUTES]).drop("client_value")
+
+
 def decide_cards_stream(card_tx: DataFrame, clients: DataFrame, rules: list[Rule],
                         checkpoint: str, sinks: Sequence[BatchSink],
                         rejects_path: str | None = None, seed: int = 42,
@@ -73,7 +92,7 @@ def decide_cards_stream(card_tx: DataFrame, clients: DataFrame, rules: list[Rule
 
     ``decision`` takes the topics and the scorer of ``operators.cards.decide``.
     """
-    pairs = cd.pair_with_clients(decode(card_tx, CARD_TX, keep_raw=True), decode(clients, CLIENT))
+    pairs = pair_messages(card_tx, clients)
     return (pairs.writeStream.foreachBatch(DecideBatch(rules, sinks, rejects_path, seed, **decision))
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger_args(available_now)).start())
