@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paywatch.operators import synthetic as syn
+from paywatch.plans import synthetic as jobs
 from paywatch.sources.feeds import read_name_lists
 
 POP = syn.Population(4000, seed=7)
@@ -128,3 +129,15 @@ def test_card_owner_is_client_of_the_card(spark, clients, accounts, cards):
     owner = cards.join(accounts, "iban").select("card_number", F.col("client_id").alias("owner"))
     mismatched = tx.join(owner, "card_number").where(F.col("owner") != F.col("client_id")).count()
     assert mismatched == 0
+
+
+@pytest.mark.parametrize("job", [jobs.generate_accounts, jobs.generate_transfers, jobs.generate_card_transactions])
+def test_given_parameters_decide_the_rows_whatever_the_feeds(spark, job, sf_tiny, odd_dir):
+    rows = lambda folder, **kw: sorted(map(str, job(spark, folder, n=60, **kw).collect()))
+    assert rows(sf_tiny, seed=7) == rows(odd_dir, seed=7) != rows(sf_tiny, seed=8)
+
+
+def test_transfers_lie_in_the_given_window(spark, sf_tiny):
+    start, end = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    made = jobs.generate_transfers(spark, sf_tiny, n=50, start=start, end=end)
+    assert made.count() == made.where("to_date(transaction_date) = '2025-01-01'").count() == 50
