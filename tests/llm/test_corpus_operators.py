@@ -90,6 +90,45 @@ def test_licenses_match_as_a_plain_dice_coefficient_says(spark, nothing):
     assert licenses.find_licenses(spark, nothing).count() == 0
 
 
+def test_licenses_are_found_among_other_text(spark):
+    # Made-up files and sentences around usual notices.
+    gpl, mit, notice = (licenses.LICENSES[n] for n in ("GPL-3.0", "MIT text", "GPL-3.0 notice"))
+    cut = notice.split()
+    header = "\n".join(["# tool.py - sorts parcels by weight and by colour", "#", "# Copyright 2020 A. Nobody and other friends"]
+                       + ["#"] + ["# " + " ".join(cut[i:i + 9]) for i in range(0, len(cut), 9)]
+                       + ["#", "# " + "This tool is handed out in the hope that parcels arrive whole and dry. " * 4])
+    comment = "/*\n * Parcels\n *\n * " + mit.replace(", ", ",\n * ") + "\n *\n * " + " ".join(f"Shelf {i} holds parcel {i + 7}." for i in range(60)) + " */"
+    footer = f"Contact us by post or telephone on all working days. {gpl} Our office is closed on every public holiday."
+    twice = "Released under the MIT License. Parcels and more, since the old days. Released under the MIT License, too, they say."
+    rows = [(1, header), (2, comment), (3, footer), (4, twice), (5, "The GNU of the public work is licensed to walk."), (6, mit)]
+    found = licenses.find_licenses(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter((r.doc_id, r.license, r.dice) for r in found) == Counter(
+        [(1, "GPL-3.0 notice", 1.0), (2, "MIT text", 1.0), (3, "GPL-3.0", 1.0), (4, "MIT", 1.0), (4, "MIT", 1.0), (6, "MIT text", 1.0)])
+    assert {r.passage for r in found if r.doc_id == 3} == {gpl.rstrip(".")}
+
+
+def test_license_runs_are_the_most_similar_of_all(spark):
+    rng = random.Random(3)
+    known = {"A": "a b c d e f g h", "B": "c d e", "C": "a b a c a b"}
+    rows = [(i, " ".join(rng.choices("abcdefgh", k=3) + "a b c d e f g h".split()[:rng.randint(4, 8)] + rng.choices("abcxyz", k=9)))
+            for i in range(150)]
+
+    def pairs(w: list) -> set:
+        return set(zip(w, w[1:]))
+
+    expected = set()
+    for i, text in rows:
+        w = text.split()
+        for name, wording in known.items():
+            t = pairs(wording.split())
+            runs = [pairs(w[a:b]) for a in range(len(w)) for b in range(a + 2, len(w) + 1)]
+            if max(2 * len(r & t) / (len(r) + len(t)) for r in runs) >= 0.8:
+                expected.add((i, name))
+    for name, wording in known.items():
+        found = licenses.find_licenses(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), {name: wording})
+        assert {r.doc_id for r in found.collect()} == {i for i, n in expected if n == name}
+
+
 def test_document_measures(spark, docs, nothing):
     def measures(text: str | None) -> tuple:
         w = words(text)
