@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 MIN_DICE = 0.8
 
-# Usual wordings of licence notices and of short licences, by SPDX identifier.
+# Usual wordings of licence notices and of short licences, by SPDX identifier; the last one grants nothing.
 LICENSES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 notice": (
@@ -42,6 +42,7 @@ LICENSES = {
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    "No licence, rights reserved": "All rights reserved.",
 }
 
 

@@ -107,6 +107,14 @@ def test_licenses_are_found_among_other_text(spark):
     assert {r.passage for r in found if r.doc_id == 3} == {gpl.rstrip(".")}
 
 
+def test_reserved_rights_are_told_from_licenses(spark):
+    rows = [(1, "Parcels by weight.\nAll rights reserved."), (2, "Copyright 2020 A. Nobody. All Rights Reserved. Printed on paper."),
+            (3, "All seats reserved, rights of way for all.")]
+    found = licenses.find_licenses(spark, spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert counted(found, "doc_id", "license", "passage") == Counter(
+        [(1, "No licence, rights reserved", "All rights reserved."), (2, "No licence, rights reserved", "All Rights Reserved")])
+
+
 def test_license_runs_are_the_most_similar_of_all(spark):
     rng = random.Random(3)
     known = {"A": "a b c d e f g h", "B": "c d e", "C": "a b a c a b"}
