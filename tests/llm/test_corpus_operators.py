@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paywatch.llm import (classifier, contamination, host_rules, licenses, mixture, near_duplicates, packing,
                           snapshots, substrings, suffix_array)
 
@@ -223,6 +224,14 @@ def test_benchmark_passages(spark, docs, nothing, window):
     assert contamination.find_contamination(spark, nothing, benchmark).count() == 0
 
 
+def test_clean_documents_stay_when_ids_repeat_or_lack(spark, tmp_path):
+    item = "which of these nine parcels is the heaviest one of all"
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [(1, "a clean text"), (None, "another clean text"), (None, None), (2, "a clean text")]
+    rows = spark.createDataFrame([*clean, (1, f"so {item} then"), (None, item)], "doc_id bigint, text string")
+    assert counted(corpus_pipeline.keep_uncontaminated(spark, rows, str(tmp_path)), "doc_id", "text") == Counter(clean)
+
+
 def test_repeated_sequences(docs, nothing):
     first: dict[tuple, int] = {}
     for row in sorted(texts(), key=lambda r: last(r[0])):
