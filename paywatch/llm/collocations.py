@@ -23,7 +23,7 @@ from paywatch.session import new_work_dir, ship_package
 LONGEST = 5
 COMMON = 100
 TOP = 2000
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 1 << 20
 FILTER_BITS = 26
 UNKNOWN = "und"
 
@@ -55,7 +55,11 @@ def _pieces(column: pa.Array) -> Iterator[tuple[np.ndarray, int, np.ndarray, pa.
 
 
 def _ranks(keys: np.ndarray) -> np.ndarray:
-    return np.unique(keys, return_inverse=True)[1]
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    out = np.empty(len(keys), np.int64)
+    out[order] = np.append(0, np.cumsum(keys[1:] != keys[:-1]))
+    return out
 
 
 def transform(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -125,7 +129,7 @@ def extend(bwt: np.ndarray, hashes: np.ndarray, filters: list[np.ndarray]) -> tu
     A filter is a bitmap of the phrases that may be frequent, for one word, two words and so on.
     Only phrases whose parts all pass are returned.
     """
-    order = np.argsort(bwt, kind="stable")
+    order = np.argsort(bwt, kind="stable").astype(np.int32)
     first = bwt[order]
     starts = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
     words = hashes[first[starts]][:, None]
