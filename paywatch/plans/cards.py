@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,14 @@ from pyspark.sql import functions as F
 
 from paywatch.operators import cards as cd
 from paywatch.operators import rules as rl
-from paywatch.operators.scoring import demo_score_column, midpoint_model, score_with
+from paywatch.operators.failure_risk import train_failure_model, with_failure_risk
+from paywatch.operators.reference import current_clients
+from paywatch.operators.scoring import (PersonModel, by_person, ceiling_model, demo_score_column, midpoint_model,
+                                        score_with)
 from paywatch.operators.skew import lookup_join
 from paywatch.operators.upsert import merge_latest_into
 from paywatch.plans.common import decoded
+from paywatch.plans.reports import clean_card_transactions
 from paywatch.session import new_work_dir
 from paywatch.sources.feeds import read_decision_rules
 from paywatch.sources.layouts import CARD_TX, CLIENT
@@ -162,6 +167,37 @@ def card_decisioning(spark: SparkSession, source_dir: str, out_dir: str | None =
                              **decision)
 
 
+def card_decisioning_user_model(spark: SparkSession, source_dir: str, model: PersonModel = ceiling_model,
+                                out_dir: str | None = None, **decision) -> DataFrame:
+    """Decisioning with the user's own Python model of age and gender in place of the demo score.
+
+    ``decision`` takes the default topics ``valid`` and ``invalid``. The streaming job takes
+    the same model as ``scorer=by_person(model)``.
+    """
+    return card_decisioning(spark, source_dir, out_dir, scorer=by_person(model), **decision)
+
+
+# Transactions from this moment on are scored by a model of those before it.
+RISK_CUT = dt.datetime(2026, 3, 23, tzinfo=dt.timezone.utc)
+
+
+def card_failure_risk(spark: SparkSession, source_dir: str, cut: dt.datetime = RISK_CUT,
+                      model_dir: str | None = None) -> DataFrame:
+    """Chance of failure of every card transaction from ``cut`` on, by a model of those before.
+
+    Without ``model_dir`` a model is trained and stored; with it, that stored model is used as it is.
+    """
+    tx = clean_card_transactions(spark, source_dir, "tx_id", "client_id", "transaction_date", "operation_code",
+                                 "tx_type", "amount", "error_code").withColumn("failed", F.col("error_code") != "")
+    clients = current_clients(_clients(spark, source_dir))
+    past, later = F.col("transaction_date") < F.lit(cut), F.col("transaction_date") >= F.lit(cut)
+    if model_dir is None:
+        model_dir = new_work_dir(spark, "failure-model")
+        train_failure_model(tx.where(past).drop("error_code"), clients, cut, model_dir)
+    return with_failure_risk(spark, tx.where(later).drop("error_code"), clients, model_dir).select(
+        "tx_id", "client_id", "failed", "risk")
+
+
 def card_routing_default(spark: SparkSession, source_dir: str) -> DataFrame:
     """Routing with an empty rule base: valid without error code, invalid otherwise."""
     routed, _ = cd.decide_cards(_card_tx(spark, source_dir), _clients(spark, source_dir),

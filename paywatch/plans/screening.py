@@ -56,6 +56,26 @@ def transfer_screening_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     return scr.screen_transfers_as_of(transfers, updates, party="creditor_iban")
 
 
+def blacklist_recall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transfers that passed when delivered but whose creditor has been blacklisted since.
+
+    Only accounts that were flagged ``N`` and no longer are can have any, so the other
+    intervals and flags leave before the join.
+    """
+    updates = decoded(spark, source_dir, BLACKLIST)
+    changed = (scr.current_flags(updates, with_counts=False).where("NOT blacklisted <=> 'N'")
+               .select("iban", F.col("blacklisted").alias("current_flag")))
+    passed = (scr.flag_intervals(updates).where("blacklisted = 'N'").drop("blacklisted")
+              .join(changed, "iban").withColumnRenamed("iban", "__iban"))
+    within = lambda t, i: ((t["delivered"] >= i["valid_from"])
+                           & (i["valid_to"].isNull() | (t["delivered"] < i["valid_to"])))
+    fields = ["transaction_date", "amount", "creditor_iban", "debtor_iban"]
+    transfers = first_per_key(decoded(spark, source_dir, TRANSFER), ["tx_id"], ["broker_time", *fields]).select(
+        "tx_id", F.col("broker_time").alias("delivered"), *fields)
+    return lookup_join(transfers, passed, "creditor_iban", "__iban", extra=within, derived=True).select(
+        "tx_id", "delivered", *fields, "current_flag")
+
+
 def transfer_blacklist_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed transfers with their creditor's current flag, listed creditors only."""
     transfers, updates = _inputs(spark, source_dir)

@@ -102,7 +102,18 @@ SELECT m.tx_id AS key, {_screened_value('m', 'm.flag')} AS value,
 FROM m WHERE k = 1
 """
 
-BLACKLIST_EXPOSURE_HOPS_SQL = f"""
+BLACKLIST_RECALL_SQL = f"""
+WITH t AS (SELECT * FROM {latest(_T, 'tx_id', desc=False)} l WHERE rn = 1),
+m AS (SELECT t.*, b.blacklisted AS flag,
+             row_number() OVER (PARTITION BY t.tx_id ORDER BY b."offset" DESC, b."partition" DESC) AS k
+      FROM t JOIN {_B} b ON t.creditor_iban = b.iban AND b.broker_time <= t.broker_time)
+SELECT m.tx_id, m.broker_time AS delivered, m.transaction_date, m.amount, m.creditor_iban, m.debtor_iban,
+       c.blacklisted AS current_flag
+FROM m JOIN {_CUR} c ON m.creditor_iban = c.iban
+WHERE k = 1 AND m.flag = 'N' AND c.blacklisted IS DISTINCT FROM 'N'
+"""
+
+BLACKLIST_EXPOSURE_HOPS_SQL =f"""
 WITH seeds AS (SELECT iban FROM {_CUR} c WHERE blacklisted = 'Y'),
 p AS (SELECT creditor_iban AS a, debtor_iban AS b FROM {_T} t
       WHERE creditor_iban IS NOT NULL AND debtor_iban IS NOT NULL),

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 FEEDS = ["client_feed", "account_feed", "card_feed", "blacklist_feed", "transfer_feed",
-         "card_tx_feed", "decision_rules", "name_lists"]
+         "card_tx_feed", "decision_rules", "name_lists", "crawl_documents"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
