@@ -92,15 +92,16 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, bits: int =
 
     `labels` has doc_id and label (0 or 1, rows with null are left out). At most `sample` labelled
     documents are used, chosen by a hash of their id. The updates depend on each other, so a single
-    task runs them; `sample` bounds it.
+    task runs them; it gets the features of these documents and no text.
     """
     ship_package(docs.sparkSession)
     chosen = (labels.where("label IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")
               .agg(F.max("label").cast("int").alias("label")).withColumn("place", F.xxhash64("doc_id"))
               .orderBy("place").limit(sample))
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("place", "label", "text")
+    # At most `sample` rows of three numbers.
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("place", "label", "text")
     found = rows.mapInArrow(_featurise(bits), "place bigint, label int, features binary")
-    return np.frombuffer(found.coalesce(1).mapInArrow(_train(bits, passes), "weights binary").first().weights,
+    return np.frombuffer(found.repartition(1).mapInArrow(_train(bits, passes), "weights binary").first().weights,
                          np.float32)
 
 

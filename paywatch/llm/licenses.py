@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from math import ceil, floor
 
@@ -9,6 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 MIN_DICE = 0.8
 
+GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the "
+    "GNU {} as published by the Free Software Foundation, either version {} of the License, or "
+    "(at your option) any later version.")
+
 # Usual wordings of licence notices and of short licences, by SPDX identifier; the last one grants nothing.
 LICENSES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -31,21 +37,33 @@ LICENSES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met:"),
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0 notice": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the "
-        "GNU General Public License as published by the Free Software Foundation, either version 3 of "
-        "the License, or (at your option) any later version."),
+    "GPL-3.0 notice": GNU_NOTICE.format("General Public License", 3),
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "GPL-2.0 notice": GNU_NOTICE.format("General Public License", 2),
+    "LGPL-3.0 notice": GNU_NOTICE.format("Lesser General Public License", 3),
+    "LGPL-2.1 notice": GNU_NOTICE.format("Lesser General Public License", "2.1"),
+    "AGPL-3.0 notice": GNU_NOTICE.format("Affero General Public License", 3),
     "MPL-2.0 notice": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy "
         "of the MPL was not distributed with this file, You can obtain one at "
         "https://mozilla.org/MPL/2.0/."),
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-SA-4.0 notice": (
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0.",
+    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "No licence, rights reserved": "All rights reserved.",
 }
 
 
+# Words that tell licences of one family apart. A passage must hold those of its licence; it may hold
+# other numbers, but no other of the names.
+NAMES = ["affero", "lesser", "nc", "nd", "noderivatives", "noncommercial", "sa", "sharealike"]
+NUMBERS = [str(i) for i in range(10)]
+
+
 def normalised_words(text: Column) -> Column:
     """Lower-case words of letters and digits, as an array."""
     return F.split(F.btrim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))), " ")
@@ -73,6 +91,9 @@ def find_licenses(spark: SparkSession, docs: DataFrame, licenses: Mapping[str, s
     wording includes it. Null and empty texts have no passages. `licenses` is a fixed list that
     becomes part of the query.
 
+    Relatives of a listed licence, such as another version, are very similar to it. A passage that lacks
+    a version number of the licence, or differs in a word such as Lesser or ShareAlike, is left out.
+
     With d as the limit, a passage must hold d / (2 - d) of a licence's m word pairs; only documents
     that do are searched. The best run starts and ends with stretches of the licence's own pairs,
     as adding such a pair never makes it less similar, and holds at most (2 / d - 2) * m other pairs.
@@ -102,7 +123,20 @@ def find_licenses(spark: SparkSession, docs: DataFrame, licenses: Mapping[str, s
                    "x -> struct(x.license, x.dice, x.passage)))")
     return (_with_runs(likely, min_dice)
             .select("doc_id", F.explode(F.concat(found, "runs")).alias("found"))
-            .select("doc_id", "found.license", "found.dice", "found.passage"))
+            .select("doc_id", "found.license", "found.dice", "found.passage")
+            .where(_tells_apart(licenses)))
+
+
+def _tells_apart(licenses: Mapping[str, str]) -> Column:
+    """Whether a passage holds the names and version numbers of its licence."""
+    told = {name: set(re.findall(r"[^\W_]+", text.lower())) for name, text in licenses.items()}
+    listed = lambda words: F.create_map(*(F.lit(x) for name, held in told.items()
+                                          for x in (name, " ".join(sorted(held & set(words))))))
+    words = normalised_words(F.col("passage"))
+    held = lambda names: F.array_join(F.array_sort(F.array_intersect(words, F.array(*map(F.lit, names)))), " ")
+    numbers = F.filter(F.split(F.element_at(listed(NUMBERS), F.col("license")), " "), lambda n: n != "")
+    return ((held(NAMES) == F.element_at(listed(NAMES), F.col("license")))
+            & (F.size(F.array_except(numbers, words)) == 0))
 
 
 def _with_matches(docs: DataFrame, kind: str, ends: str, min_dice: float) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +38,18 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+# The pattern gives up on about a million blanks in a row.
+LONG_BLANKS = re.compile(r"(\s{500000})")
+
+
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text; blanks too long for the tokenizer's pattern are cut into several runs."""
+    try:
+        return encoding.encode_to_numpy(text)
+    except ValueError:
+        return np.concatenate([encoding.encode_to_numpy(part) for part in LONG_BLANKS.split(text) if part])
+
+
 class FreeRoom:
     """Open sequences by free room, with the least sufficient room found in logarithmic time."""
 
@@ -123,6 +136,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, pad:
     vocabulary has no more ids than that and else of 32-bit numbers. `segment_ends` are the cumulative
     segment lengths over the flattened matrix, from 0 on. `doc_ids` and `doc_starts` tell each
     segment's document and the place of its first token there; both are null for padding.
+    Texts may be of any length and hold any runs of blanks; repeated rows are packed each time.
     Positions start again at 0 in each segment. A document longer than a sequence is cut into full
     sequences and a rest. Null and empty texts have no tokens and do not appear.
 
@@ -137,7 +151,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, pad:
         pieces, size = [], 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoding.encode_to_numpy(text.as_py() or "")
+                ids = token_ids(encoding, text.as_py() or "")
                 pieces += [(doc, i, ids[i:i + length]) for i in range(0, len(ids), length)]
                 size += len(ids)
                 if size >= BLOCK_TOKENS:
