@@ -48,13 +48,14 @@ def current_flags(updates: DataFrame, with_counts: bool = True) -> DataFrame:
 
 
 def attach_flag(transfers: DataFrame, flags: DataFrame, party: str = "creditor_iban",
-                how: str = "inner") -> DataFrame:
+                how: str = "inner", derived: bool = True) -> DataFrame:
     """Join of transfers to the current flag of ``party``; adds ``blacklisted``.
 
-    The transfers of hot parties (the large payee) are split; see ``skew``.
+    The transfers of hot parties (the large payee) are split; see ``skew``. For that the
+    flags are stored first, unless ``derived`` is false.
     """
     lookup = flags.select(F.col("iban").alias("__iban"), "blacklisted")
-    return lookup_join(transfers, lookup, party, "__iban", how, derived=True).drop("__iban")
+    return lookup_join(transfers, lookup, party, "__iban", how, derived=derived).drop("__iban")
 
 
 def route_column(flag: Column, valid: str = TRANSFER_VALID_TOPIC,

@@ -95,6 +95,9 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+# A batch sent to a Python worker holds at most about this much, whatever the length of its texts.
+BATCH_BYTES = 16 << 20
+
 _SHIPPED: set[str] = set()
 
 
@@ -102,8 +105,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by executor Python workers, as ``--py-files`` does.
 
     Needed only by jobs that run Python on executors (pandas UDFs); harmless
-    when the package is already installed on the cluster.
+    when the package is already installed on the cluster. Also bounds the batches
+    that workers receive, by size and not only by rows.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     try:
         sc = spark.sparkContext
     except Exception:

@@ -69,6 +69,18 @@ def test_flag_change_applies_to_later_transfers_only(spark, root):
                                   ("t2", "transaction-transfer-topic-invalid")}
 
 
+def test_batches_leave_nothing_in_the_checkpoint_folder(spark, root):
+    bl, tr = Feed(spark, root, "bl"), Feed(spark, root, "tr")
+    bl.send("SKA,N")
+    tr.send(tx("t0", "SKA"))
+    screen_step(spark, root, bl, tr, [ss.topic_sink(f"{root}/out")])
+    left = set(os.listdir(spark.sparkContext.getCheckpointDir().replace("file:", "")))
+    for i in range(1, 4):
+        tr.send(tx(f"t{i}", "SKA"))
+        screen_step(spark, root, bl, tr, [ss.topic_sink(f"{root}/out")])
+    assert set(os.listdir(spark.sparkContext.getCheckpointDir().replace("file:", ""))) == left
+
+
 def test_late_flag_never_routes_earlier_transfer(spark, root):
     bl, tr = Feed(spark, root, "bl"), Feed(spark, root, "tr")
     out = f"{root}/out"
