@@ -23,7 +23,7 @@ from paywatch.session import new_work_dir, ship_package
 LONGEST = 5
 COMMON = 100
 TOP = 2000
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 19
 FILTER_BITS = 26
 UNKNOWN = "und"
 
@@ -131,21 +131,24 @@ def extend(bwt: np.ndarray, hashes: np.ndarray, filters: list[np.ndarray]) -> tu
     """
     order = np.argsort(bwt, kind="stable").astype(np.int32)
     first = bwt[order]
-    starts = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
-    words = hashes[first[starts]][:, None]
+    changed = np.append(True, first[1:] != first[:-1])
+    starts = np.flatnonzero(changed)
     alive = first[starts] != 0
+    words = hashes[first[starts[alive]]][:, None]
     for bitmap in filters:
         place = _bits(words, len(bitmap).bit_length() + 2)
-        alive &= (bitmap[place >> 3] >> (place & 7)) & 1 == 1
-        group = np.zeros(len(bwt), np.int32)
-        group[starts[1:]] = 1
-        group = np.cumsum(group, dtype=np.int32)
+        frequent = (bitmap[place >> 3] >> (place & 7)) & 1 == 1
+        alive[alive] = frequent
+        words, slot = words[frequent], np.cumsum(alive, dtype=np.int32) - 1
+        begins = np.zeros(len(bwt), np.int32)
+        begins[starts[1:]] = 1
+        group = np.cumsum(begins, dtype=np.int32)
         left = group[order]
-        starts = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (left[1:] != left[:-1])))
+        starts = np.flatnonzero(changed | np.append(True, left[1:] != left[:-1]))
         rest = left[starts]
         alive = alive[rest] & alive[group[starts]]
-        words = np.column_stack([hashes[first[starts]], words[rest]])
-    return words[alive], np.diff(np.append(starts, len(bwt)))[alive]
+        words = np.column_stack([hashes[first[starts[alive]]], words[slot[rest[alive]]]])
+    return words, np.diff(np.append(starts, len(bwt)))[alive]
 
 
 def _count(shards: DataFrame, filters: list) -> DataFrame:
