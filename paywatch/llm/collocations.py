@@ -4,11 +4,13 @@ A shard holds the words of some documents of one language as numbers. Its Burrow
 gives, for every phrase, an interval of suffixes that begin with it. The phrases one word longer are
 found from the intervals of both their parts: the last-to-first step adds a word on the left, and the
 part of an interval that shares one more word adds it on the right. Shards send the counts of the
-phrases whose parts are frequent in the whole corpus, and the counts are summed.
+phrases whose parts are frequent in the whole corpus, first by a short key, to find those that may be
+frequent themselves, and then these by their words. The counts are summed.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -116,30 +118,43 @@ def build_shards(docs: DataFrame, longest: int = LONGEST, shard_words: int = SHA
             .where("text IS NOT NULL").mapInArrow(run, SHARDS))
 
 
-def _bits(words: np.ndarray, bits: int) -> np.ndarray:
-    found = np.zeros(len(words), np.uint64)
+def _keys(words: np.ndarray, lang: str) -> np.ndarray:
+    """A 64-bit hash of each phrase of a language; its first bits are the phrase's place in the filter."""
+    found = np.full(len(words), zlib.crc32(lang.encode()), np.uint64)
     for column in words.T:
         found = mix(found + column)
-    return (found >> np.uint64(64 - bits)).astype(np.int64)
+    return found
 
 
-def extend(bwt: np.ndarray, hashes: np.ndarray, filters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes and counts of the distinct phrases of one word more than there are filters.
+def _held(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys >> np.uint64(61 - (len(bitmap).bit_length() - 1))
+    return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-    A filter is a bitmap of the phrases that may be frequent, for one word, two words and so on.
-    Only phrases whose parts all pass are returned.
+
+def phrases(shard: tuple[str, np.ndarray, np.ndarray], filters: list[np.ndarray],
+            longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Word hashes, keys and counts of a shard's distinct phrases of one word, two words and so on.
+
+    A filter is a bitmap of the phrases of one length that may be frequent; only those are returned and
+    made longer. The first length without a filter is the last, and returns all phrases whose parts pass.
     """
+    lang, bwt, hashes = shard
     order = np.argsort(bwt, kind="stable").astype(np.int32)
     first = bwt[order]
     changed = np.append(True, first[1:] != first[:-1])
     starts = np.flatnonzero(changed)
     alive = first[starts] != 0
     words = hashes[first[starts[alive]]][:, None]
-    for bitmap in filters:
-        place = _bits(words, len(bitmap).bit_length() + 2)
-        frequent = (bitmap[place >> 3] >> (place & 7)) & 1 == 1
+    for length in range(1, longest + 1):
+        keys, counts = _keys(words, lang), np.diff(np.append(starts, len(bwt)))[alive]
+        if length > len(filters):
+            yield words, keys, counts
+            return
+        frequent = _held(filters[length - 1], keys)
         alive[alive] = frequent
-        words, slot = words[frequent], np.cumsum(alive, dtype=np.int32) - 1
+        words = words[frequent]
+        yield words, keys[frequent], counts[frequent]
+        slot = np.cumsum(alive, dtype=np.int32) - 1
         begins = np.zeros(len(bwt), np.int32)
         begins[starts[1:]] = 1
         group = np.cumsum(begins, dtype=np.int32)
@@ -148,57 +163,62 @@ def extend(bwt: np.ndarray, hashes: np.ndarray, filters: list[np.ndarray]) -> tu
         rest = left[starts]
         alive = alive[rest] & alive[group[starts]]
         words = np.column_stack([hashes[first[starts[alive]]], words[slot[rest[alive]]]])
-    return words, np.diff(np.append(starts, len(bwt)))[alive]
 
 
-def _count(shards: DataFrame, filters: list) -> DataFrame:
-    """Summed counts of the phrases of one word more than there are filters."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, bwt, hashes in zip(*(batch[c] for c in ("lang", "bwt", "hashes"))):
-                words, counts = extend(np.frombuffer(bwt.as_buffer(), np.int32),
-                                       np.frombuffer(hashes.as_buffer(), np.uint64), [f.value for f in filters])
-                for at in range(0, len(words), 1 << 17):
-                    some = np.ascontiguousarray(words[at:at + (1 << 17)])
-                    offsets = np.arange(len(some) + 1, dtype=np.int32) * (some.shape[1] * 8)
-                    keys = pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(offsets),
-                                                                          pa.py_buffer(some)])
-                    yield pa.record_batch([pa.array([lang.as_py()] * len(some), pa.string()), keys,
-                                           pa.array(counts[at:at + (1 << 17)])], names=["lang", "words", "n"])
+def _read(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    for lang, bwt, hashes in zip(*(batch[c] for c in ("lang", "bwt", "hashes"))):
+        yield lang.as_py(), np.frombuffer(bwt.as_buffer(), np.int32), np.frombuffer(hashes.as_buffer(), np.uint64)
 
-    return (shards.select("lang", "bwt", "hashes").mapInArrow(run, COUNTS)
-            .groupBy("lang", "words").agg(F.sum("n").alias("n")))
 
+def _filter_of(shards: DataFrame, filters: list, common: int, longest: int, bits: int) -> np.ndarray:
+    """A bitmap of fixed size with every phrase of the next length that may be frequent.
 
-def _filter_of(frequent: DataFrame, bits: int) -> np.ndarray:
-    """A bitmap of fixed size in which every frequent phrase has its bit set."""
+    Phrases are counted by their keys. Should two share one, both pass.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [np.frombuffer(w.as_buffer(), np.uint64) for w in batch["words"]]
-            if words:
-                yield pa.record_batch([pa.array(_bits(np.stack(words), bits) + 1)], names=["place"])
-
-    blocks = (frequent.select("words").mapInArrow(run, "place bigint")
-              .groupBy(F.bitmap_bucket_number("place").alias("block"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap")).collect())
+            for shard in _read(batch):
+                *_, (_, keys, counts) = phrases(shard, [f.value for f in filters], longest)
+                yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+
+    place = F.shiftrightunsigned("key", 64 - bits) + 1
+    blocks = (shards.select("lang", "bwt", "hashes").mapInArrow(run, "key bigint, n bigint")
+              .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= common)
+              .groupBy(F.bitmap_bucket_number(place).alias("block"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap")).collect())
     out = np.zeros((1 << bits) // 8, np.uint8)
     for block, bitmap in blocks:
         out[(block - 1) * len(bitmap):block * len(bitmap)] = np.frombuffer(bitmap, np.uint8)
     return out
 
 
+def _count(shards: DataFrame, filters: list) -> DataFrame:
+    """Summed counts of all phrases that pass the filters, by their words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in _read(batch):
+                for words, _, counts in phrases(shard, [f.value for f in filters], len(filters)):
+                    offsets = np.arange(len(words) + 1, dtype=np.int32) * (words.shape[1] * 8)
+                    keys = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets),
+                                                                           pa.py_buffer(np.ascontiguousarray(words))])
+                    yield pa.record_batch([pa.array([shard[0]] * len(words), pa.string()), keys, pa.array(counts)],
+                                          names=["lang", "words", "n"])
+
+    return (shards.select("lang", "bwt", "hashes").mapInArrow(run, COUNTS)
+            .groupBy("lang", "words").agg(F.sum("n").alias("n")))
+
+
 def _names(shards: DataFrame, words) -> DataFrame:
     """The text of every word that passes the filter of single words, by its hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for hashes, vocabulary in zip(batch["hashes"], batch["vocabulary"]):
+            for lang, hashes, vocabulary in zip(*(batch[c] for c in ("lang", "hashes", "vocabulary"))):
                 found = np.frombuffer(hashes.as_buffer(), np.uint64)[1:]
-                place = _bits(found[:, None], len(words.value).bit_length() + 2)
-                at = np.flatnonzero((words.value[place >> 3] >> (place & 7)) & 1)
+                at = np.flatnonzero(_held(words.value, _keys(found[:, None], lang.as_py())))
                 yield pa.record_batch([pa.array([h.tobytes() for h in found[at]], pa.binary()),
                                        vocabulary.values.take(pa.array(at))], names=["word", "text"])
 
-    return shards.select("hashes", "vocabulary").mapInArrow(run, "word binary, text string").distinct()
+    return shards.select("lang", "hashes", "vocabulary").mapInArrow(run, "word binary, text string").distinct()
 
 
 def _unextended(phrases: DataFrame) -> DataFrame:
@@ -253,20 +273,18 @@ def mine_phrases(spark: SparkSession, docs: DataFrame, common: int = COMMON, top
         return spark.read.parquet(f"{folder}/{name}")
 
     shards = stored(build_shards(docs, longest, shard_words), "shards")
-    counts = stored(_count(shards, []).where(F.col("n") >= common), "length=1")
     filters = []
-    for k in range(2, longest + 1):
-        last = spark.read.parquet(f"{folder}/length={k - 1}")
-        filters.append(spark.sparkContext.broadcast(_filter_of(last, filter_bits)))
-        counts = counts.unionAll(stored(_count(shards, filters).where(F.col("n") >= common), f"length={k}"))
+    for _ in range(longest):
+        filters.append(spark.sparkContext.broadcast(_filter_of(shards, filters, common, longest, filter_bits)))
+    counts = stored(_count(shards, filters).where(F.col("n") >= common), "counts")
     names = stored(_names(shards, filters[0]), "names")
     for used in filters:
         used.unpersist()
 
-    phrases = (counts.where("length(words) > 8")
+    found = (counts.where("length(words) > 8")
                .select("lang", "words", (F.length("words") / 8).cast("int").alias("size"), F.col("n").alias("a")))
     totals = shards.groupBy("lang").agg(F.sum("n_words").alias("n"))
-    ranked = _spelled(_scored(_unextended(phrases), counts, totals), names).withColumn(
+    ranked = _spelled(_scored(_unextended(found), counts, totals), names).withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")))
     return ranked.where(F.col("rank") <= top).select(
         "lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
