@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paywatch.plans import (alerts, cards, decoding, hosts, ingest, networks, reference, reports, screening,
+from paywatch.plans import (accounts, alerts, cards, decoding, hosts, ingest, networks, reference, reports, screening,
                             sharing, streams, synthetic)
 from paywatch.session import build_session
 
@@ -48,6 +48,8 @@ JOBS: dict[str, Job] = {
     "blacklist_recall": screening.blacklist_recall,
     "circular_transfers": networks.circular_transfers,
     "blacklist_risk_flow": networks.blacklist_risk_flow,
+    "account_statements": accounts.account_statements,
+    "unusual_transfer_amounts": accounts.unusual_transfer_amounts,
     "client_velocity_alerts": alerts.client_velocity_alerts,
     "card_sequence_alerts": alerts.card_sequence_alerts,
     "card_failure_risk": cards.card_failure_risk,
@@ -68,6 +70,7 @@ JOBS: dict[str, Job] = {
     "card_decisioning_current_client": cards.card_decisioning_current_client,
     "decision_route_summary": cards.decision_route_summary,
     "client_current": reference.client_current,
+    "client_duplicates": reference.client_duplicates,
     "client_portfolio_nested": reference.client_portfolio_nested,
     "flatten_client_tree": reference.flatten_client_tree,
     "encode_reference_records": reference.encode_reference_records,
@@ -90,6 +93,7 @@ JOBS: dict[str, Job] = {
     "generate_card_transactions": synthetic.generate_card_transactions,
     "blacklist_materialize_stream": streams.blacklist_materialize_stream,
     "transfer_screening_stream": streams.transfer_screening_stream,
+    "transfers_awaiting_listing": streams.transfers_awaiting_listing,
     "card_decisioning_stream": streams.card_decisioning_stream,
     "card_burst_events": streams.card_burst_events,
     "screened_transfers_hourly": streams.screened_transfers_hourly,

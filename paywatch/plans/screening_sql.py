@@ -152,3 +152,15 @@ SELECT iban, day, count(*)::BIGINT AS changes FROM o
 WHERE i > 1 AND prev IS DISTINCT FROM blacklisted
 GROUP BY iban, day HAVING count(*) >= 2
 """
+
+TRANSFERS_AWAITING_LISTING_SQL = f"""
+WITH t AS (SELECT tx_id, creditor_iban, broker_time AS delivered
+           FROM {latest(decoded('transfer_feed'), 'tx_id', desc=False)} x WHERE rn = 1),
+u AS (SELECT iban, broker_time AS released, blacklisted,
+             row_number() OVER (PARTITION BY iban ORDER BY broker_time, "offset" DESC, "partition" DESC) AS nth
+      FROM {decoded('blacklist_feed')} b)
+SELECT tx_id, creditor_iban, delivered, released, blacklisted,
+       CASE WHEN released IS NULL THEN NULL WHEN blacklisted = 'N' THEN '{VALID}'
+            ELSE '{INVALID}' END AS topic
+FROM t LEFT JOIN u ON u.iban = t.creditor_iban AND nth = 1
+WHERE released IS NULL OR released > delivered"""

@@ -19,6 +19,7 @@ from paywatch.session import new_work_dir, apply_job_settings
 from paywatch.sources.feeds import read_feed_stream
 from paywatch.sources.sinks import ROUTED, read_batches, stream_path
 from paywatch.streaming import cards as sc
+from paywatch.streaming import listings
 from paywatch.streaming import monitors as mon
 from paywatch.streaming import screening as ss
 
@@ -86,6 +87,16 @@ def transfer_screening_stream(spark: SparkSession, source_dir: str,
     return read_batches(spark, out, ROUTED).select("key", "value", "topic")
 
 
+def transfers_awaiting_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transfers whose creditor was not listed at their delivery, and how its first status decided them."""
+    apply_job_settings(spark)
+    work = new_work_dir(spark, "awaiting-listing")
+    with state_settings(spark):
+        listings.hold_transfers_stream(_stream(spark, source_dir, "blacklist_feed"), _stream(spark, source_dir, "transfer_feed"),
+                                       f"{work}/waiting", f"{work}/topics", f"{work}/checkpoint").awaitTermination()
+    return listings.read_waiting(spark, f"{work}/waiting")
+
+
 def card_decisioning_stream(spark: SparkSession, source_dir: str,
                             console: bool = True) -> DataFrame:
     """Continuous decisioning: card transactions and clients joined as two streams.
