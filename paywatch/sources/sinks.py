@@ -12,8 +12,6 @@ file output exactly-once.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -26,11 +24,12 @@ ROUTED = T.StructType([
 
 
 def stream_path(source_dir: str, table: str) -> str:
-    """Path a file stream source can watch for one topic dump (a folder or a single file)."""
+    """Path of one topic dump that a file stream source can watch, whether a folder or a single file.
+
+    The source refuses the plain path of a file, so the last letter stands in brackets: a pattern that
+    matches exactly that name, in any store.
+    """
     path = f"{source_dir.rstrip('/')}/{table}.parquet"
-    if os.path.isdir(path) or "://" in path and not path.startswith("file:"):
-        return path
-    # A single file: a bracket glob that matches exactly that name.
     return path[:-1] + "[" + path[-1] + "]"
 
 
