@@ -1,31 +1,26 @@
 """Transfers whose creditor is not listed yet, held until its first blacklist status arrives.
 
-Screening drops such transfers. Here both topics feed one stateful operator, which keeps the first status
-of each account and its transfers in the state store, one entry for each. Neither has to be read before
-the other: if a status turns up that was delivered earlier than those known, the account's transfers are
-decided again, and only changes leave the operator.
+Screening drops such transfers. Here both topics feed one stream, which keeps what it read as a table beside
+its checkpoint, one folder for each batch. Neither topic has to be read before the other: if a status turns up
+that was delivered earlier than those known, the account's transfers are decided again, and only changes are
+passed on. Of earlier transfers, a batch takes up only those of such accounts and those it delivers again.
 
 Released transfers are written to the topic they name as keyed messages. If a later-read status changes a
 decision, the message is sent again, and a message without a value takes it back from a topic it no longer
 belongs to, as compacted topics have it. Each batch replaces its own earlier attempt, so a restart neither
 repeats nor loses any.
 
-The transfers of one account are spread over ``PARTS`` groups, each of which gets the account's statuses.
+The transfers of one account are spread over ``PARTS`` groups, each of which gets the account's first status.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from paywatch.operators.screening import encode_screened, route_column
-from paywatch.session import ship_package
 from paywatch.sources.decode import decode, decoded_fields
 from paywatch.sources.layouts import BLACKLIST, TRANSFER
 from paywatch.sources.sinks import read_batches, write_batch
@@ -33,92 +28,61 @@ from paywatch.streaming.screening import trigger_args
 
 PARTS = 4
 
-# Times are microseconds since 1970. ``was_released`` and ``was_flag`` repeat the decision that a row replaces.
-CHANGES = ("tx_id string, creditor_iban string, delivered bigint, waits boolean, released bigint, blacklisted string, "
-           "was_released boolean, was_flag string, raw string")
+HISTORY = ("iban string, tx_id string, partition int, offset bigint, delivered timestamp, flag string, raw string, "
+           "batch_id bigint, kind string")
 WAITING = ("tx_id string, creditor_iban string, delivered timestamp, waits boolean, released timestamp, "
            "blacklisted string, batch_id bigint")
 
-Status = tuple[int, int, int, str | None]
-Decision = tuple[int | None, str | None] | None
-
-
-def decision(first: Status | None, delivered: int) -> Decision:
-    """When a transfer is released and by which flag; None if its creditor was listed at its delivery."""
-    if first is None:
-        return None, None
-    return None if first[0] <= delivered else (first[0], first[3])
-
-
-def earlier_status(a: Status | None, b: Status) -> Status:
-    """The status delivered first; of those delivered at once, the one at the higher position."""
-    if a is None or b[0] < a[0] or (b[0] == a[0] and b[1:3] > a[1:3]):
-        return b
-    return a
-
-
-class HoldTransfers(StatefulProcessor):
-    """Keeps one account's first status and transfers, and reports every change of a decision."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.first = handle.getValueState("first", "at bigint, offset bigint, part int, flag string")
-        self.held = handle.getMapState("held", "tx_id string", "offset bigint, part int, delivered bigint, raw string")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        before = first = tuple(self.first.get()) if self.first.exists() else None
-        # The decisions known so far about transfers that this batch brings.
-        touched: dict[str, Decision] = {}
-        for batch in rows:
-            for row in batch.itertuples(index=False):
-                position = (int(row.offset), int(row.partition))
-                if pd.isna(row.tx_id):
-                    first = earlier_status(first, (int(row.delivered), *position, None if pd.isna(row.flag) else row.flag))
-                    continue
-                known = self.held.getValue((row.tx_id,)) if self.held.containsKey((row.tx_id,)) else None
-                if known is None or position < tuple(known[:2]):
-                    touched.setdefault(row.tx_id, decision(before, known[2]) if known else None)
-                    self.held.updateValue((row.tx_id,), (*position, int(row.delivered), row.raw))
-        if first != before:
-            self.first.update(first)
-        changes = []
-        for tx_id, (_, _, delivered, raw) in self._to_decide(touched, first != before):
-            old = touched[tx_id] if tx_id in touched else decision(before, delivered)
-            new = decision(first, delivered)
-            if new != old:
-                released, flag = new or (None, None)
-                changes.append((tx_id, key[0], delivered, new is not None, released, flag,
-                                old is not None and old[0] is not None, old and old[1], raw))
-            if len(changes) == 10_000:
-                yield _frame(changes)
-                changes = []
-        if changes:
-            yield _frame(changes)
-
-    def _to_decide(self, touched: dict[str, Decision], everything: bool):
-        if everything:
-            return ((entry[0][0], entry[1]) for entry in self.held.iterator())
-        return ((tx_id, self.held.getValue((tx_id,))) for tx_id in touched)
-
-    def close(self) -> None:
-        pass
-
-
-def _frame(changes: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(changes, columns=[field.split()[0] for field in CHANGES.split(", ")]).astype({"released": "Int64"})
-
-
-def _events(updates: DataFrame, transfers: DataFrame, parts: int) -> DataFrame:
-    """Both topics in one shape; rows without ``tx_id`` are statuses."""
-    at = F.unix_micros("broker_time").alias("delivered")
+
+def _events(updates: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Both topics in one shape."""
+    none = F.lit(None).cast("string")
+    at = F.col("broker_time").alias("delivered")
     statuses = decode(updates, BLACKLIST).where("iban IS NOT NULL").select(
-        "iban", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.lit(None).cast("string").alias("tx_id"),
-        "partition", "offset", at, F.col("blacklisted").alias("flag"), F.lit(None).cast("string").alias("raw"))
+        "iban", none.alias("tx_id"), "partition", "offset", at, F.col("blacklisted").alias("flag"), none.alias("raw"),
+        F.lit("status").alias("kind"))
     held = decode(transfers, TRANSFER, keep_raw=True).where("tx_id IS NOT NULL").select(
-        F.col("creditor_iban").alias("iban"), F.pmod(F.xxhash64("tx_id"), F.lit(parts)).cast("int").alias("part"),
-        "tx_id", "partition", "offset", at, F.lit(None).cast("string").alias("flag"), "raw")
+        F.col("creditor_iban").alias("iban"), "tx_id", "partition", "offset", at, none.alias("flag"), "raw",
+        F.lit("transfer").alias("kind"))
     return statuses.unionByName(held)
 
 
+def changed_decisions(history: DataFrame, batch_id: int, parts: int = PARTS) -> DataFrame:
+    """Decisions that a batch makes or changes, each with the one it replaces.
+
+    A transfer waits if its creditor's first status was delivered later, or not at all. The first status is the
+    one delivered first; of those delivered at once, the one at the higher position.
+    """
+    before = F.col("batch_id") < batch_id
+    status = F.struct("delivered", (-F.col("offset")).alias("offset"), (-F.col("partition")).alias("partition"), "flag")
+    firsts = history.where("kind = 'status'").groupBy("iban").agg(
+        F.min(status).alias("first"), F.min(F.when(before, status)).alias("was_first"))
+    transfers = history.where("kind = 'transfer'")
+    if batch_id:
+        new, earlier = transfers.where(~before), transfers.where(before)
+        listed = firsts.where("NOT first <=> was_first").select("iban")
+        transfers = (new.unionByName(earlier.join(new.select("tx_id").distinct(), "tx_id", "left_semi"))
+                     .unionByName(earlier.join(listed, "iban", "left_semi")))
+    record, position = F.struct("iban", "delivered", "raw"), F.struct("offset", "partition")
+    held = transfers.groupBy("tx_id").agg(F.min_by(record, position).alias("now"),
+                                          F.min_by(record, F.when(before, position)).alias("was"),
+                                          F.max(before).alias("known"))
+    held = held.select("*", "now.iban", F.pmod(F.xxhash64("tx_id"), F.lit(parts)).cast("int").alias("part"))
+    spread = firsts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+
+    def decision(record: str, first: str) -> Column:
+        waits = F.coalesce(F.col(f"{first}.delivered") > F.col(f"{record}.delivered"), F.lit(True))
+        return F.when(waits, F.struct(f"{record}.delivered", F.col(f"{first}.delivered").alias("released"),
+                                      F.col(f"{first}.flag").alias("blacklisted")))
+
+    return (held.join(spread, ["iban", "part"], "left")
+            .withColumns({"new": decision("now", "first"), "old": F.when(F.col("known"), decision("was", "was_first"))})
+            .where("NOT new <=> old")
+            .select("tx_id", F.col("iban").alias("creditor_iban"), "now.delivered", F.col("new").isNotNull().alias("waits"),
+                    "new.released", "new.blacklisted", F.col("old.released").isNotNull().alias("was_released"),
+                    F.col("old.blacklisted").alias("was_flag"), "now.raw"))
+
+
 def released_messages(changes: DataFrame) -> DataFrame:
     """Messages ``key, value, topic`` for released transfers, and those that take back earlier ones."""
     fields = decoded_fields(F.col("raw"), TRANSFER)
@@ -133,26 +97,25 @@ def released_messages(changes: DataFrame) -> DataFrame:
 
 def hold_transfers_stream(updates: DataFrame, transfers: DataFrame, table_path: str, topics_path: str,
                           checkpoint: str, parts: int = PARTS, available_now: bool = True) -> StreamingQuery:
-    """Start holding transfers of unlisted creditors; needs the RocksDB state store.
+    """Start holding transfers of unlisted creditors.
 
-    Decisions go to ``table_path`` (see ``read_waiting``), messages to ``topics_path``. Keep ``parts`` for the
-    life of a checkpoint.
+    Decisions go to ``table_path`` (see ``read_waiting``), messages to ``topics_path``.
     """
-    ship_package(updates.sparkSession)
+    spark, read = updates.sparkSession, f"{checkpoint}/history"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.persist()
+        write_batch(batch, read, batch_id, partition_by="kind")
+        history = read_batches(spark, read, T.StructType.fromDDL(HISTORY)).where(F.col("batch_id") <= batch_id)
+        changes = changed_decisions(history, batch_id, parts).persist()
         try:
             write_batch(released_messages(changes), topics_path, batch_id, partition_by="topic")
-            write_batch(changes.select("tx_id", "creditor_iban", F.timestamp_micros("delivered").alias("delivered"), "waits",
-                                       F.timestamp_micros("released").alias("released"), "blacklisted"), table_path, batch_id)
+            write_batch(changes.select("tx_id", "creditor_iban", "delivered", "waits", "released", "blacklisted"),
+                        table_path, batch_id)
         finally:
             changes.unpersist()
 
-    return (_events(updates, transfers, parts).groupBy("iban", "part")
-            .transformWithStateInPandas(HoldTransfers(), CHANGES, "Append", "None")
-            .writeStream.foreachBatch(write).outputMode("append").option("checkpointLocation", checkpoint)
-            .trigger(**trigger_args(available_now)).start())
+    return (_events(updates, transfers).writeStream.foreachBatch(write).outputMode("append")
+            .option("checkpointLocation", checkpoint).trigger(**trigger_args(available_now)).start())
 
 
 def read_waiting(spark: SparkSession, table_path: str) -> DataFrame:

@@ -17,7 +17,7 @@ from paywatch.plans import accounts, screening_sql
 from paywatch.plans.reports import clean_transfers
 from paywatch.plans.streams import state_settings
 from paywatch.sources.feeds import read_feed, read_feed_stream
-from paywatch.streaming.listings import hold_transfers_stream, read_waiting
+from paywatch.streaming.listings import HISTORY, changed_decisions, hold_transfers_stream, read_waiting
 from tests.frames import assert_same, duck
 
 MONDAY = dt.datetime(2026, 3, 2)
@@ -148,3 +148,13 @@ def test_waiting_transfers_whatever_is_read_first(spark, sf_tiny):
     assert kept and set(kept) <= set(released)
     assert all(value.endswith(f",{released[key]}") for key, value in kept.items())
     assert sent.where("n > 1").count()
+
+
+def test_first_delivery_of_a_waiting_transfer_counts_though_read_later(spark):
+    """Made-up messages: the second batch brings an earlier delivery of the transfer."""
+    hour = lambda n: MONDAY + dt.timedelta(hours=n)
+    history = spark.createDataFrame([("a", None, 0, 5, hour(5), "N", None, 0, "status"),
+                                     ("a", "t", 0, 3, hour(3), None, "raw", 0, "transfer"),
+                                     ("a", "t", 0, 2, hour(2), None, "raw", 1, "transfer")], HISTORY)
+    found = changed_decisions(history, 1).select("tx_id", "delivered", "waits", "released", "was_released").collect()
+    assert [tuple(r) for r in found] == [("t", hour(2), True, hour(5), True)]
