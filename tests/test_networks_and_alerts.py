@@ -112,6 +112,15 @@ def test_late_rows_and_restarts_correct_alerts(spark, watch):
     assert expected and len(set(seen)) > 1
 
 
+@pytest.mark.parametrize("watch", [Sequence()])
+def test_watches_judge_without_python_workers(spark, watch):
+    """One call for each client would take hours where there are millions of clients."""
+    events = watch.events(spark.createDataFrame([], "tx_id string, client_id string, transaction_date timestamp, "
+                                                    "operation_code string, error_code string"))
+    plan = watch.judge(events)._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+
+
 def test_failure_risk_beats_the_usual_share(spark, sf_small):
     found = cards.card_failure_risk(spark, sf_small).toPandas()
     tx = cards.clean_card_transactions(spark, sf_small, "tx_id", "transaction_date", "operation_code", "tx_type", "error_code").toPandas()
