@@ -10,6 +10,7 @@ from bisect import bisect_left, bisect_right
 
 from pyspark.sql import functions as F
 
+from paywatch.operators import client_matches
 from paywatch.operators.client_matches import comparable_name, matching_clients, similar_names
 from paywatch.operators.statements import statements
 from paywatch.operators.unusual_amounts import by_side, summarise_amounts, unusual_amounts
@@ -150,6 +151,18 @@ def test_waiting_transfers_whatever_is_read_first(spark, sf_tiny):
     assert sent.where("n > 1").count()
 
 
+def test_clients_of_a_common_name_meet_in_parts(spark, monkeypatch):
+    """Made-up clients of one name and age, more than one task may pair."""
+    monkeypatch.setattr(client_matches, "PART", 20)
+    monkeypatch.setattr(client_matches, "PAIRS_A_TASK", 1000)
+    people = spark.createDataFrame([(f"c{i:03}", "Ann", "Example", 40) for i in range(100)],
+                                   "client_id string, name string, surname string, age int")
+    found = matching_clients(people)
+    pairs = [tuple(r) for r in found.select("client_id", "other_client_id").collect()]
+    assert len(pairs) == len(set(pairs)) == 100 * 99 // 2
+    assert max(r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()) < len(pairs) / 2
+
+
 def test_first_delivery_of_a_waiting_transfer_counts_though_read_later(spark):
     """Made-up messages: the second batch brings an earlier delivery of the transfer."""
     hour = lambda n: MONDAY + dt.timedelta(hours=n)
