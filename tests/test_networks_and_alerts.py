@@ -112,7 +112,7 @@ def test_late_rows_and_restarts_correct_alerts(spark, watch):
     assert expected and len(set(seen)) > 1
 
 
-@pytest.mark.parametrize("watch", [Sequence()])
+@pytest.mark.parametrize("watch", [Velocity(), Sequence()])
 def test_watches_judge_without_python_workers(spark, watch):
     """One call for each client would take hours where there are millions of clients."""
     events = watch.events(spark.createDataFrame([], "tx_id string, client_id string, transaction_date timestamp, "
