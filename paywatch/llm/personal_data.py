@@ -17,9 +17,10 @@ from pyspark.sql.window import Window
 
 from paywatch.session import new_work_dir
 
-SAMPLE = 20_000
 PRECISION = 0.95
 CONTEXT = 24
+# Rows that one task holds while the trees are trained.
+TRAINED_TOGETHER = 100_000
 
 LOCAL, DOMAIN = "A-Za-z0-9._%+-", "A-Za-z0-9-"
 # Possessive repeats and the look behind keep the time linear in the text's length.
@@ -116,25 +117,30 @@ def _with_features(proposals: DataFrame) -> DataFrame:
 
 def _thresholds(scored: DataFrame, precision: float) -> DataFrame:
     """The least score of each kind from which on held-out proposals were confirmed often enough."""
-    steps = scored.groupBy("kind", "score").agg(F.sum("label").alias("good"), F.count(F.lit(1)).alias("n"))
+    steps = scored.groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("n")).alias("good"), F.sum("n").alias("n"))
     above = Window.partitionBy("kind").orderBy(F.desc("score"))
     return (steps.select("kind", "score", (F.sum("good").over(above) / F.sum("n").over(above)).alias("precision"))
             .where(F.col("precision") >= precision).groupBy("kind").agg(F.min("score").alias("threshold")))
 
 
-def _likely(proposals: DataFrame, sample: int, precision: float, folder: str) -> DataFrame:
-    """The proposals that trees, fitted to at most `sample` of them, find likely enough."""
+def _likely(proposals: DataFrame, precision: float, folder: str) -> DataFrame:
+    """The proposals that trees, fitted to four fifths of all of them, find likely enough.
+
+    Proposals with equal features are one row to the trees, weighted by their number.
+    """
     spark = proposals.sparkSession
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    place = F.xxhash64("match", "before", "after", "row", "start")
-    (vectors.transform(_with_features(proposals)).select("features", "kind", _confirmed().cast("int").alias("label"),
-                                                         place.alias("place"))
-     .orderBy("place").limit(sample).write.parquet(f"{folder}/sample"))
-    known = spark.read.parquet(f"{folder}/sample").withColumn("held_out", F.pmod("place", F.lit(5)) == 0)
-    learned = known.where("NOT held_out").orderBy("place").coalesce(1)
+    held_out = F.pmod(F.xxhash64("match", "before", "after", "row", "start"), F.lit(5)) == 0
+    (_with_features(proposals).groupBy("kind", *FEATURES, _confirmed().cast("int").alias("label"), held_out.alias("held_out"))
+     .agg(F.count(F.lit(1)).cast("double").alias("n")).write.parquet(f"{folder}/known"))
+    known = vectors.transform(spark.read.parquet(f"{folder}/known"))
+    learned = known.where("NOT held_out")
+    tasks = learned.count() // TRAINED_TOGETHER + 1
+    # The same rows in the same order give the same trees.
+    learned = learned.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES, "label")
     if len(learned.select("label").distinct().take(2)) < 2:
         return proposals.where("false").withColumn("score", F.lit(0.0))
-    trees = GBTClassifier(maxIter=20, maxDepth=4, seed=1, checkpointInterval=-1).fit(learned)
+    trees = GBTClassifier(maxIter=20, maxDepth=4, seed=1, checkpointInterval=-1, weightCol="n").fit(learned)
     score = lambda rows: trees.transform(rows).withColumn("score", vector_to_array("probability")[1])
     thresholds = _thresholds(score(known.where("held_out")), precision)
     # One row for each kind of proposal.
@@ -159,8 +165,7 @@ def _joined(spans: DataFrame, name: str) -> DataFrame:
         listed, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",").alias(name))
 
 
-def find_personal_data(spark: SparkSession, docs: DataFrame, sample: int = SAMPLE,
-                       precision: float = PRECISION) -> DataFrame:
+def find_personal_data(spark: SparkSession, docs: DataFrame, precision: float = PRECISION) -> DataFrame:
     """Spans of personal data in every text; one row per input row.
 
     `docs` has doc_id and text; other columns are ignored. Null and empty texts have no spans. Ids may
@@ -168,9 +173,8 @@ def find_personal_data(spark: SparkSession, docs: DataFrame, sample: int = SAMPL
     `n_phone`), the hash of their list and `spans`, the list with accepted proposals. A list holds
     `kind:start:end` in characters from 0, end exclusive, by start.
 
-    The trees learn from at most `sample` proposals of all texts, chosen by hash. A proposal is accepted
-    from the score on at which `precision` of those held out were confirmed, unless it overlaps an exact
-    match. Without both confirmed and other proposals to learn from, none is accepted.
+    The trees learn from four fifths of the proposals of all texts, chosen by hash. A proposal is accepted
+    from the score on at which `precision` of the others were confirmed, unless it overlaps an exact match. Without both confirmed and other proposals to learn from, none is accepted.
     """
     folder = new_work_dir(spark, "personal-data")
     text = F.coalesce("text", F.lit(""))
@@ -183,7 +187,7 @@ def find_personal_data(spark: SparkSession, docs: DataFrame, sample: int = SAMPL
     exact = spans.where(F.col("kind").isin(*EXACT) & _holds()).select("row", "kind", "start", "end")
     proposals = spans.where(F.col("kind").isin(*PROPOSED) & _worth_judging())
     # Exact matches outrank every proposal, whose scores end at 1.
-    likely = _likely(proposals, sample, precision, folder).select("row", "kind", "start", "end", "score")
+    likely = _likely(proposals, precision, folder).select("row", "kind", "start", "end", "score")
     added = _apart(likely.unionByName(exact.withColumn("score", F.lit(2.0))))
     counts = exact.groupBy("row").agg(*[F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in EXACT])
     return (texts.select("row", "doc_id").join(counts, "row", "left").join(_joined(exact, "base"), "row", "left")

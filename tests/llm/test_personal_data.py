@@ -6,6 +6,9 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from paywatch.llm import personal_data
 from paywatch.llm.personal_data import find_personal_data
 
 PATTERNS = {
@@ -74,3 +77,18 @@ def test_empty_table_and_repeated_rows(spark):
     assert find_personal_data(spark, spark.createDataFrame([], "doc_id int, text string")).collect() == []
     twice = find_personal_data(spark, spark.createDataFrame([(None, "1.2.3.4")] * 2, "doc_id int, text string")).collect()
     assert [(r.doc_id, r.n_ip, r.spans) for r in twice] == [(None, 1, "ip:0:7")] * 2
+
+
+def test_trees_learn_from_all_proposals(spark, monkeypatch):
+    learned = []
+
+    class Watched(personal_data.GBTClassifier):
+        def fit(self, rows):
+            learned.append(rows.agg(F.sum("n")).first()[0])
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Watched)
+    # Made-up numbers, a few of them with a valid check digit.
+    texts = [(i, " , ".join(str(10 ** 11 + 1000 * i + j) for j in range(1000))) for i in range(40)]
+    find_personal_data(spark, spark.createDataFrame(texts, "doc_id int, text string"))
+    assert 0.78 * 40000 < learned[0] < 0.82 * 40000
