@@ -34,7 +34,14 @@ def _hashed(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield first, span_hashes(data, starts, ends), firsts
 
 
-def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def index_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Positional index of all words; one row per segment of about a megabyte of text.
+
+    Words are runs of ASCII letters (in lower case), digits and any characters beyond ASCII.
+    `terms` are the segment's distinct words, hashed and sorted, and `ends` say where each one's
+    `positions` end. `firsts` are the first word positions of the documents. `hit`, `found` and
+    `near` take the results of searches.
+    """
     for batch in batches:
         for first, words, firsts in _hashed(batch["text"]):
             order = np.argsort(words, kind="stable")
@@ -49,18 +56,6 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  *(pa.array([x.tobytes()], pa.binary()) for x in parts.values())], names=["doc_ids", *parts])
 
 
-def index_documents(docs: DataFrame) -> DataFrame:
-    """Positional index of all words; one row per segment of about a megabyte of text.
-
-    Words are runs of ASCII letters (in lower case), digits and any characters beyond ASCII.
-    `terms` are the segment's distinct words, hashed and sorted, and `ends` say where each one's
-    `positions` end. `firsts` are the first word positions of the documents. `hit`, `found` and
-    `near` take the results of searches.
-    """
-    ship_package(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_index, SEGMENT)
-
-
 class Passages:
     """A block of benchmark items as distinct windows of consecutive words."""
 
@@ -130,7 +125,8 @@ def search_segment(passages: Passages, firsts: np.ndarray, terms: np.ndarray, en
     return windows[exact[0]], exact[1], windows[close[0]], close[1]
 
 
-def _search(passages: Passages, reach: int):
+def search_index(passages: Passages, reach: int = REACH):
+    """A step that marks in the index what occurs of a block of benchmark items."""
     def items(windows: np.ndarray, at: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         begins = np.append(0, passages.item_ends[:-1])
         row, item = _spread(begins[windows], (passages.item_ends - begins)[windows])
@@ -186,23 +182,28 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["item_id", "words"])
 
 
-def search_index(index: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                 reach: int = REACH) -> DataFrame:
-    """Marks in the index what occurs of the benchmark's items.
-
-    The benchmark may have any size: the driver reads it in blocks of a million words and searches
-    the index for one block after the other.
-    """
+def _blocks(benchmark: DataFrame, window: int) -> Iterator[Passages]:
+    """The benchmark, which may have any size, in blocks of a million words."""
     words = benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(
         _item_words, "item_id bigint, words binary")
     block, size = [], 0
     for row in words.toLocalIterator():
         if size and size + len(row.words) // 8 > BLOCK_WORDS:
-            index = index.mapInArrow(_search(Passages(block, window), reach), SEGMENT).checkpoint()
+            yield Passages(block, window)
             block, size = [], 0
         block.append((row.item_id, np.frombuffer(row.words, np.uint64)))
         size += len(row.words) // 8
-    return index.mapInArrow(_search(Passages(block, window), reach), SEGMENT)
+    yield Passages(block, window)
+
+
+def _in_turn(*steps):
+    """Several steps as one, since Spark starts a Python worker for each step of a task and keeps it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in steps:
+            batches = step(batches)
+        return batches
+
+    return run
 
 
 def find_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
@@ -213,10 +214,17 @@ def find_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFram
     item_ids (the items of these runs) and near_item_ids: items of which all words of a run stand
     within `reach` words of its rarest one, in any order. An item shorter than the window must occur
     whole. Null and empty texts have no words. Items without an item_id mark words but are not
-    listed; equal ids count as one item.
+    listed; equal ids count as one item. The index is searched for one block of the benchmark after
+    the other, and stored in between.
     """
     checkpoint_root(spark)
-    return search_index(index_documents(docs), benchmark, window, reach).mapInArrow(_summarise, PER_DOCUMENT)
+    ship_package(spark)
+    rows, steps = docs.select(F.col("doc_id").cast("long"), "text"), [index_documents]
+    for number, passages in enumerate(_blocks(benchmark, window)):
+        if number:
+            rows, steps = rows.mapInArrow(_in_turn(*steps), SEGMENT).checkpoint(), []
+        steps.append(search_index(passages, reach))
+    return rows.mapInArrow(_in_turn(*steps, _summarise), PER_DOCUMENT)
 
 
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -224,6 +224,15 @@ def test_benchmark_passages(spark, docs, nothing, window):
     assert contamination.find_contamination(spark, nothing, benchmark).count() == 0
 
 
+def test_benchmark_search_needs_one_python_worker_a_task(spark, docs, monkeypatch):
+    benchmark = spark.createDataFrame(texts()[:9], docs.schema).withColumnRenamed("doc_id", "item_id")
+    found = contamination.find_contamination(spark, docs, benchmark)
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    expected = Counter(map(str, found.collect()))
+    monkeypatch.setattr(contamination, "BLOCK_WORDS", 20)
+    assert Counter(map(str, contamination.find_contamination(spark, docs, benchmark).collect())) == expected
+
+
 def test_clean_documents_stay_when_ids_repeat_or_lack(spark, tmp_path):
     item = "which of these nine parcels is the heaviest one of all"
     spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
