@@ -4,7 +4,8 @@ A shard holds the words of some documents of one language as numbers. Its Burrow
 gives, for every phrase, an interval of suffixes that begin with it. The phrases one word longer are
 found from the intervals of both their parts: the last-to-first step adds a word on the left, and the
 part of an interval that shares one more word adds it on the right. Shards send the counts of the
-phrases whose parts are frequent in the whole corpus, and the counts are summed.
+phrases whose parts are frequent in the whole corpus, and the counts are summed. Most of these phrases
+are rare, so they travel sorted and compressed, as the numbers of their words among the frequent ones.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ LONGEST = 5
 COMMON = 100
 TOP = 2000
 SHARD_WORDS = 1 << 19
+BLOCK_WORDS = 1 << 21
 FILTER_BITS = 26
 UNKNOWN = "und"
 
@@ -32,6 +34,7 @@ WORD_BYTES = ~(PIECE_ENDS | byte_set(0x20, 0x09))
 
 SHARDS = "lang string, n_words bigint, bwt binary, hashes binary, vocabulary array<string>"
 COUNTS = "lang string, words binary, n bigint"
+PACKED = "lang string, block bigint, size bigint, phrases binary"
 
 
 def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -123,23 +126,31 @@ def _bits(words: np.ndarray, bits: int) -> np.ndarray:
     return (found >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def extend(bwt: np.ndarray, hashes: np.ndarray, filters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes and counts of the distinct phrases of one word more than there are filters.
+def extend(bwt: np.ndarray, hashes: np.ndarray, known: np.ndarray,
+           filters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers and counts of the distinct phrases of two words more than there are filters, in order.
 
-    A filter is a bitmap of the phrases that may be frequent, for one word, two words and so on.
-    Only phrases whose parts all pass are returned.
+    `known` has a 0 and then the sorted hashes of the frequent words; a word's number is its place there.
+    A filter is a bitmap of the phrases that may be frequent, for two words, three words and so on.
+    Only phrases whose parts are all known or pass are returned.
     """
+    numbers = np.searchsorted(known, hashes)
+    numbers[known.take(numbers, mode="clip") != hashes] = 0
+    numbers = numbers.astype(np.uint32)
     order = np.argsort(bwt, kind="stable").astype(np.int32)
     first = bwt[order]
     changed = np.append(True, first[1:] != first[:-1])
     starts = np.flatnonzero(changed)
-    alive = first[starts] != 0
-    words = hashes[first[starts[alive]]][:, None]
-    for bitmap in filters:
-        place = _bits(words, len(bitmap).bit_length() + 2)
-        frequent = (bitmap[place >> 3] >> (place & 7)) & 1 == 1
-        alive[alive] = frequent
-        words, slot = words[frequent], np.cumsum(alive, dtype=np.int32) - 1
+    words = numbers[first[starts]]
+    alive = words != 0
+    words = words[alive][:, None]
+    for bitmap in [None, *filters]:
+        if bitmap is not None:
+            place = _bits(known[words], len(bitmap).bit_length() + 2)
+            frequent = (bitmap[place >> 3] >> (place & 7)) & 1 == 1
+            alive[alive] = frequent
+            words = words[frequent]
+        slot = np.cumsum(alive, dtype=np.int32) - 1
         begins = np.zeros(len(bwt), np.int32)
         begins[starts[1:]] = 1
         group = np.cumsum(begins, dtype=np.int32)
@@ -147,29 +158,88 @@ def extend(bwt: np.ndarray, hashes: np.ndarray, filters: list[np.ndarray]) -> tu
         starts = np.flatnonzero(changed | np.append(True, left[1:] != left[:-1]))
         rest = left[starts]
         alive = alive[rest] & alive[group[starts]]
-        words = np.column_stack([hashes[first[starts[alive]]], words[slot[rest[alive]]]])
+        words = np.column_stack([numbers[first[starts[alive]]], words[slot[rest[alive]]]])
     return words, np.diff(np.append(starts, len(bwt)))[alive]
 
 
-def _count(shards: DataFrame, filters: list) -> DataFrame:
-    """Summed counts of the phrases of one word more than there are filters."""
+def pack(words: np.ndarray, counts: np.ndarray) -> bytes:
+    """Phrases in order and their counts, compressed. Neighbours differ little, so their differences are kept."""
+    rows = np.column_stack([np.diff(words, axis=0, prepend=0), counts]).astype("<u4")
+    return pa.compress(rows.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: pa.Buffer, size: int, length: int) -> np.ndarray:
+    """A row for each of `size` phrases of `length` words: its word numbers, then its count."""
+    data = np.frombuffer(pa.decompress(packed, size * (length + 1) * 4, "zstd"), np.uint8)
+    rows = np.ascontiguousarray(data.reshape(-1, size).T).view("<u4")
+    np.cumsum(rows[:, :-1], axis=0, dtype=np.uint32, out=rows[:, :-1])
+    return rows
+
+
+def _keys(words: np.ndarray) -> pa.Array:
+    """The word hashes of each phrase as one binary value."""
+    offsets = np.arange(len(words) + 1, dtype=np.int32) * (words.shape[1] * 8)
+    return pa.Array.from_buffers(pa.binary(), len(words),
+                                 [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(words))])
+
+
+def _word_counts(shards: DataFrame) -> DataFrame:
+    """How often each word occurs in each language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, bwt, hashes in zip(*(batch[c] for c in ("lang", "bwt", "hashes"))):
-                words, counts = extend(np.frombuffer(bwt.as_buffer(), np.int32),
-                                       np.frombuffer(hashes.as_buffer(), np.uint64), [f.value for f in filters])
-                for at in range(0, len(words), 1 << 17):
-                    some = np.ascontiguousarray(words[at:at + (1 << 17)])
-                    offsets = np.arange(len(some) + 1, dtype=np.int32) * (some.shape[1] * 8)
-                    keys = pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(offsets),
-                                                                          pa.py_buffer(some)])
-                    yield pa.record_batch([pa.array([lang.as_py()] * len(some), pa.string()), keys,
-                                           pa.array(counts[at:at + (1 << 17)])], names=["lang", "words", "n"])
+                words = np.frombuffer(hashes.as_buffer(), np.uint64)[1:, None]
+                counts = np.bincount(np.frombuffer(bwt.as_buffer(), np.int32))[1:]
+                yield pa.record_batch([pa.array([lang.as_py()] * len(words), pa.string()), _keys(words),
+                                       pa.array(counts)], names=["lang", "words", "n"])
 
     return (shards.select("lang", "bwt", "hashes").mapInArrow(run, COUNTS)
             .groupBy("lang", "words").agg(F.sum("n").alias("n")))
 
 
+def packed_counts(shards: DataFrame, known, filters: list, blocks: int) -> DataFrame:
+    """The counts that `extend` finds in each shard, packed and dealt out over `blocks` blocks by phrase."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, bwt, hashes in zip(*(batch[c] for c in ("lang", "bwt", "hashes"))):
+                words, counts = extend(np.frombuffer(bwt.as_buffer(), np.int32),
+                                       np.frombuffer(hashes.as_buffer(), np.uint64),
+                                       known.value, [f.value for f in filters])
+                block = _bits(known.value[words], 32) % blocks
+                order = np.argsort(block, kind="stable")
+                words, counts = words[order], counts[order]
+                found, starts = np.unique(block[order], return_index=True)
+                ends = np.append(starts[1:], len(words))[:len(found)]
+                yield pa.record_batch(
+                    [pa.array([lang.as_py()] * len(found), pa.string()), pa.array(found), pa.array(ends - starts),
+                     pa.array([pack(words[a:b], counts[a:b]) for a, b in zip(starts, ends)], pa.binary())],
+                    names=["lang", "block", "size", "phrases"])
+
+    return shards.select("lang", "bwt", "hashes").mapInArrow(run, PACKED)
+
+
+def _common_phrases(packed: DataFrame, known, length: int, common: int) -> DataFrame:
+    """Phrases of `length` words that occur at least `common` times in all shards together."""
+    names = [f"word{i}" for i in range(length)]
+
+    def run(key: tuple, parts: pa.Table) -> pa.Table:
+        rows = np.concatenate([unpack(phrases.as_buffer(), size.as_py(), length)
+                               for phrases, size in zip(parts["phrases"], parts["size"])])
+        sums = (pa.table([pa.array(np.ascontiguousarray(column)) for column in rows.T], names=[*names, "n"])
+                .group_by(names, use_threads=False).aggregate([("n", "sum")]).filter(pc.field("n_sum") >= common))
+        words = np.column_stack([sums[name].to_numpy() for name in names])
+        return pa.table([pa.array([key[0].as_py()] * len(words), pa.string()), _keys(known.value[words]),
+                         sums["n_sum"].cast(pa.int64())], names=["lang", "words", "n"])
+
+    return packed.groupBy("lang", "block").applyInArrow(run, COUNTS)
+
+
+def _known(counts: DataFrame) -> np.ndarray:
+    """A 0 and then the sorted hashes of the words."""
+    words = counts.select("words").distinct().toArrow()["words"].cast(pa.binary(8)).combine_chunks()
+    return np.sort(np.append(np.zeros(1, np.uint64), words.view(pa.uint64()).to_numpy()))
+
+
 def _filter_of(frequent: DataFrame, bits: int) -> np.ndarray:
     """A bitmap of fixed size in which every frequent phrase has its bit set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,16 +257,15 @@ def _filter_of(frequent: DataFrame, bits: int) -> np.ndarray:
     return out
 
 
-def _names(shards: DataFrame, words) -> DataFrame:
-    """The text of every word that passes the filter of single words, by its hash."""
+def _names(shards: DataFrame, known) -> DataFrame:
+    """The text of every known word, by its hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for hashes, vocabulary in zip(batch["hashes"], batch["vocabulary"]):
                 found = np.frombuffer(hashes.as_buffer(), np.uint64)[1:]
-                place = _bits(found[:, None], len(words.value).bit_length() + 2)
-                at = np.flatnonzero((words.value[place >> 3] >> (place & 7)) & 1)
-                yield pa.record_batch([pa.array([h.tobytes() for h in found[at]], pa.binary()),
-                                       vocabulary.values.take(pa.array(at))], names=["word", "text"])
+                at = np.flatnonzero(known.value.take(np.searchsorted(known.value, found), mode="clip") == found)
+                yield pa.record_batch([_keys(found[at, None]), vocabulary.values.take(pa.array(at))],
+                                      names=["word", "text"])
 
     return shards.select("hashes", "vocabulary").mapInArrow(run, "word binary, text string").distinct()
 
@@ -244,7 +313,8 @@ def mine_phrases(spark: SparkSession, docs: DataFrame, common: int = COMMON, top
     then to the first in byte order. Tables without phrases give no rows.
 
     The filter of frequent phrases has a fixed size of 2^`filter_bits` bits. When it fills up, more
-    phrases are counted in vain, but none is missed.
+    phrases are counted in vain, but none is missed. Each task also holds the hashes of all words that
+    occur at least `common` times, 8 bytes each.
     """
     folder = new_work_dir(spark, "phrases")
 
@@ -253,19 +323,23 @@ def mine_phrases(spark: SparkSession, docs: DataFrame, common: int = COMMON, top
         return spark.read.parquet(f"{folder}/{name}")
 
     shards = stored(build_shards(docs, longest, shard_words), "shards")
-    counts = stored(_count(shards, []).where(F.col("n") >= common), "length=1")
+    totals = shards.groupBy("lang").agg(F.sum("n_words").alias("n"))
+    blocks = (totals.agg(F.sum("n")).first()[0] or 0) // BLOCK_WORDS + 1
+    counts = stored(_word_counts(shards).where(F.col("n") >= common), "length=1")
+    known = spark.sparkContext.broadcast(_known(counts))
     filters = []
     for k in range(2, longest + 1):
-        last = spark.read.parquet(f"{folder}/length={k - 1}")
-        filters.append(spark.sparkContext.broadcast(_filter_of(last, filter_bits)))
-        counts = counts.unionAll(stored(_count(shards, filters).where(F.col("n") >= common), f"length={k}"))
-    names = stored(_names(shards, filters[0]), "names")
-    for used in filters:
+        if k > 2:
+            last = spark.read.parquet(f"{folder}/length={k - 1}")
+            filters.append(spark.sparkContext.broadcast(_filter_of(last, filter_bits)))
+        packed = packed_counts(shards, known, filters, blocks)
+        counts = counts.unionAll(stored(_common_phrases(packed, known, k, common), f"length={k}"))
+    names = stored(_names(shards, known), "names")
+    for used in [known, *filters]:
         used.unpersist()
 
     phrases = (counts.where("length(words) > 8")
                .select("lang", "words", (F.length("words") / 8).cast("int").alias("size"), F.col("n").alias("a")))
-    totals = shards.groupBy("lang").agg(F.sum("n_words").alias("n"))
     ranked = _spelled(_scored(_unextended(phrases), counts, totals), names).withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")))
     return ranked.where(F.col("rank") <= top).select(

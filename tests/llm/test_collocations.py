@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from paywatch.llm.collocations import mine_phrases
+from paywatch.llm.collocations import build_shards, mine_phrases, packed_counts, unpack
 
 A_TO_Z = {c: c + 32 for c in range(65, 91)}
 
@@ -56,3 +57,18 @@ def test_equals_plain_counting(spark, shard_words, filter_bits):
 
 def test_empty_table(spark):
     assert mine_phrases(spark, spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_rare_phrases_travel_in_few_bytes(spark):
+    """Pairs of made-up random words are nearly all different; two 64-bit hashes would take 16 bytes a pair."""
+    draw = random.Random(7)
+    texts = [[f"w{draw.randrange(3000)}" for _ in range(5000)] for _ in range(20)]
+    shards = build_shards(spark.createDataFrame([(" ".join(t), "en") for t in texts], "text string, lang string").coalesce(1))
+    hashes = np.frombuffer(shards.first()["hashes"], np.uint64)
+    packed = packed_counts(shards, spark.sparkContext.broadcast(hashes), [], blocks=3).collect()
+    rows = np.concatenate([unpack(r["phrases"], r["size"], 2) for r in packed])
+    pairs = Counter(pair for t in texts for pair in zip(t, t[1:]))
+    assert {r["block"] for r in packed} == {0, 1, 2}
+    assert len(np.unique(rows[:, :2], axis=0)) == len(rows) == len(pairs)
+    assert sorted(rows[:, 2]) == sorted(pairs.values())
+    assert sum(len(r["phrases"]) for r in packed) < 5 * len(pairs)
